@@ -254,6 +254,14 @@ KPI_SELECT_SQL = f"""
 
 PLATFORM_KPIS_SQL = KPI_SELECT_SQL + "  FROM observations GROUP BY platform\n"
 
+SNAPSHOT_KPIS_SQL = KPI_SELECT_SQL + """  FROM observations
+  WHERE platform IS NOT NULL
+    AND coalesce(snapshot_file = (SELECT max(snapshot_file) FROM observations
+                                  WHERE starts_with(snapshot_file, 'combined_')),
+                 (SELECT max(snapshot_file) FROM observations WHERE starts_with(snapshot_file, 'combined_')) IS NULL)
+  GROUP BY platform
+"""
+
 
 def dataset_stats(obs: DataFrame) -> DataFrame:
     """Rows, valid rows, distinct addresses and cities, and the sorted platform list."""

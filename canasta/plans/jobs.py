@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canasta.operators import compare, measures, metrics, promotions
+from canasta.operators import compare, history, market, measures, metrics, promotions, quality, sketches
+from canasta.plans import report
+from canasta.session import new_work_dir
+from canasta.sources import snapshots, store
 from canasta.sources import tables as t
 
 # --- per-row measures -------------------------------------------------------
@@ -142,4 +145,134 @@ def promo_text_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.executive_summary(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+    """Executive summary; the notebook's other tables go to a fresh folder in the work area."""
+    return report.notebook_report(
+        t.observations(spark, data_dir),
+        t.platforms(spark, data_dir),
+        t.addresses(spark, data_dir),
+        t.products(spark, data_dir),
+        out_dir=new_work_dir(spark, "notebook"),
+    )
+
+
+# --- snapshots and stores -------------------------------------------------------
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.latest_snapshot(t.observations(spark, data_dir))
+
+
+def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs of the newest snapshot; its chart tables go to a fresh folder in the work area."""
+    return report.snapshot_report(t.observations(spark, data_dir), out_dir=new_work_dir(spark, "report"))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.snapshot_diff(t.observations(spark, data_dir))
+
+
+def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the per-platform, combined and CSV exports, and return the flat export rows."""
+    obs = t.observations(spark, data_dir)
+    snapshots.write_snapshot_exports(obs, new_work_dir(spark, "export"))
+    return snapshots.export_rows(obs)
+
+
+def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all stored rows into a new keyed snapshot store and return the store."""
+    root = new_work_dir(spark, "snapshot-store")
+    return store.ingest_snapshots(
+        spark, t.observations(spark, data_dir), t.platforms(spark, data_dir), f"{root}/store", f"{root}/quarantine"
+    )
+
+
+def current_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.current_price_board(t.observations(spark, data_dir))
+
+
+# --- history --------------------------------------------------------------------
+
+
+def run_kpi_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.run_kpi_deltas(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def fee_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.fee_cut_alerts(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_changes(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def weekly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.weekly_price_trend(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def weekly_fee_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.weekly_fee_trend(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def daypart_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.daypart_comparison(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+# --- cross-platform ---------------------------------------------------------------
+
+
+def cheapest_platform_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.cheapest_platform_by_cell(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def cheapest_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.cheapest_platform_share(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def chain_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.chain_markup(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def relative_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.relative_price_index(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def scorecard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.scorecard_rollup(t.observations(spark, data_dir))
+
+
+def platform_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.platform_price_effects(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+# --- quality ---------------------------------------------------------------------
+
+
+def check_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_dimensions(t.addresses(spark, data_dir), t.products(spark, data_dir))
+
+
+def check_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_observations(t.observations(spark, data_dir))
+
+
+def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_completeness(t.observations(spark, data_dir), t.products(spark, data_dir))
+
+
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.failure_reasons(t.observations(spark, data_dir))
+
+
+def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_observations(t.observations(spark, data_dir))
+
+
+# --- sketches --------------------------------------------------------------------
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_price_quantiles(t.observations(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_counts(t.observations(spark, data_dir))

@@ -6,7 +6,8 @@ run both and compare. Views are the tables under their own names.
 
 from __future__ import annotations
 
-from canasta.operators import compare, measures, metrics, promotions
+from canasta.operators import compare, history, market, measures, metrics, promotions, quality
+from canasta.sources import snapshots, store
 
 REFERENCE_SQL = {
     "observation_measures": measures.OBSERVATION_MEASURES_SQL,
@@ -38,4 +39,26 @@ REFERENCE_SQL = {
     "promo_category_rank": promotions.PROMO_CATEGORY_RANK_SQL,
     "promo_text_top": promotions.PROMO_TEXT_TOP_SQL,
     "notebook_analysis": metrics.EXECUTIVE_SUMMARY_SQL,
+    "latest_snapshot": snapshots.LATEST_SNAPSHOT_SQL,
+    "snapshot_diff": snapshots.SNAPSHOT_DIFF_SQL,
+    "snapshot_export": snapshots.SNAPSHOT_EXPORT_SQL,
+    "snapshot_report": metrics.SNAPSHOT_KPIS_SQL,
+    "ingest_snapshots": store.INGEST_SNAPSHOTS_SQL,
+    "current_price_board": store.CURRENT_PRICE_BOARD_SQL,
+    "run_kpi_deltas": history.RUN_KPI_DELTAS_SQL,
+    "fee_cut_alerts": history.FEE_CUT_ALERTS_SQL,
+    "price_changes": history.PRICE_CHANGES_SQL,
+    "weekly_price_trend": history.WEEKLY_PRICE_TREND_SQL,
+    "weekly_fee_trend": history.WEEKLY_FEE_TREND_SQL,
+    "daypart_comparison": history.DAYPART_COMPARISON_SQL,
+    "cheapest_platform_by_cell": market.CHEAPEST_PLATFORM_BY_CELL_SQL,
+    "cheapest_platform_share": market.CHEAPEST_PLATFORM_SHARE_SQL,
+    "chain_markup": market.CHAIN_MARKUP_SQL,
+    "relative_price_index": market.RELATIVE_PRICE_INDEX_SQL,
+    "scorecard_rollup": market.SCORECARD_ROLLUP_SQL,
+    "check_dimensions": quality.CHECK_DIMENSIONS_SQL,
+    "check_observations": quality.CHECK_OBSERVATIONS_SQL,
+    "check_completeness": quality.CHECK_COMPLETENESS_SQL,
+    "failure_reasons": quality.FAILURE_REASONS_SQL,
+    "late_observations": quality.LATE_OBSERVATIONS_SQL,
 }
