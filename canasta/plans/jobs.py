@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canasta.operators import compare, history, market, measures, metrics, promotions, quality, sketches
-from canasta.plans import report
+from canasta.operators import capture, compare, history, market, measures, metrics, promotions, quality, sketches
+from canasta.plans import assemble, report
 from canasta.session import new_work_dir
-from canasta.sources import snapshots, store
+from canasta.sources import dimensions, snapshots, store
 from canasta.sources import tables as t
 
 # --- per-row measures -------------------------------------------------------
@@ -276,3 +276,79 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_counts(t.observations(spark, data_dir))
+
+
+# --- captures --------------------------------------------------------------------
+
+
+def first_matching_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.first_matching_source(t.elements(spark, data_dir))
+
+
+def extract_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.extract_fees(t.elements(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def extract_etas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.extract_etas(t.elements(spark, data_dir))
+
+
+def extract_menu_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.extract_menu_prices(t.elements(spark, data_dir))
+
+
+def collect_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.collect_promotions(t.elements(spark, data_dir))
+
+
+def match_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.match_store(t.elements(spark, data_dir)).select("visit_id", "card_pos", "matched")
+
+
+def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.match_products(t.elements(spark, data_dir), t.products(spark, data_dir))
+
+
+def menu_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.menu_match_rate(t.elements(spark, data_dir), t.products(spark, data_dir))
+
+
+def coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.coverage_grid(t.visits(spark, data_dir), t.platforms(spark, data_dir), t.products(spark, data_dir))
+
+
+def failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.failure_rows(t.visits(spark, data_dir), t.elements(spark, data_dir), t.products(spark, data_dir))
+
+
+def capture_health_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.capture_health_by_run(t.visits(spark, data_dir), t.elements(spark, data_dir))
+
+
+def capture_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assemble.assemble_observations(
+        t.visits(spark, data_dir),
+        t.elements(spark, data_dir),
+        t.addresses(spark, data_dir),
+        t.products(spark, data_dir),
+        t.platforms(spark, data_dir),
+    )
+
+
+# --- dimensions ------------------------------------------------------------------
+
+
+def read_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean address dimension; ids with conflicting rows are written to a report in the work area."""
+    addresses = t.addresses(spark, data_dir)
+    dimensions.address_conflicts(addresses).write.parquet(new_work_dir(spark, "address-conflicts"))
+    return dimensions.clean_addresses(addresses)
+
+
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.clean_products(t.products(spark, data_dir))
+
+
+def limit_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured addresses in file order with their position (no limit given: all of them)."""
+    return dimensions.limit_addresses(t.addresses(spark, data_dir))

@@ -6,8 +6,8 @@ run both and compare. Views are the tables under their own names.
 
 from __future__ import annotations
 
-from canasta.operators import compare, history, market, measures, metrics, promotions, quality
-from canasta.sources import snapshots, store
+from canasta.operators import capture, compare, history, market, measures, metrics, promotions, quality
+from canasta.sources import dimensions, snapshots, store
 
 REFERENCE_SQL = {
     "observation_measures": measures.OBSERVATION_MEASURES_SQL,
@@ -61,4 +61,17 @@ REFERENCE_SQL = {
     "check_completeness": quality.CHECK_COMPLETENESS_SQL,
     "failure_reasons": quality.FAILURE_REASONS_SQL,
     "late_observations": quality.LATE_OBSERVATIONS_SQL,
+    "first_matching_source": capture.FIRST_MATCHING_SOURCE_SQL,
+    "extract_fees": capture.EXTRACT_FEES_SQL,
+    "extract_etas": capture.EXTRACT_ETAS_SQL,
+    "extract_menu_prices": capture.EXTRACT_MENU_PRICES_SQL,
+    "collect_promotions": capture.COLLECT_PROMOTIONS_SQL,
+    "match_store": capture.MATCH_STORE_SQL,
+    "match_products": capture.MATCH_PRODUCTS_SQL,
+    "menu_match_rate": capture.MENU_MATCH_RATE_SQL,
+    "coverage_grid": capture.COVERAGE_GRID_SQL,
+    "failure_rows": capture.FAILURE_ROWS_SQL,
+    "capture_health_by_run": capture.CAPTURE_HEALTH_BY_RUN_SQL,
+    "read_addresses": dimensions.READ_ADDRESSES_SQL,
+    "read_products": dimensions.READ_PRODUCTS_SQL,
 }
