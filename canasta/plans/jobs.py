@@ -14,6 +14,7 @@ from canasta.plans import assemble, report
 from canasta.session import new_work_dir
 from canasta.sources import dimensions, snapshots, store
 from canasta.sources import tables as t
+from canasta.streaming import jobs as streams
 
 # --- per-row measures -------------------------------------------------------
 
@@ -352,3 +353,56 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured addresses in file order with their position (no limit given: all of them)."""
     return dimensions.limit_addresses(t.addresses(spark, data_dir))
+
+
+# --- streams (each run catches up with the tables in ``data_dir`` as its source) ---------
+
+
+def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-ingest")
+    streams.stream_snapshot_ingest(
+        spark, data_dir, t.platforms(spark, data_dir), f"{root}/store", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    return store.read_store(spark, f"{root}/store")
+
+
+def stream_current_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-board")
+    streams.stream_current_price_board(spark, data_dir, f"{root}/board", f"{root}/checkpoint")
+    return store.board_view(store.read_board(spark, f"{root}/board"))
+
+
+def stream_platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-kpis")
+    streams.stream_platform_kpis(spark, data_dir, f"{root}/kpis", f"{root}/checkpoint")
+    return spark.read.schema(streams.KPI_SCHEMA).parquet(f"{root}/kpis").select(
+        *[f.name for f in streams.KPI_SCHEMA.fields]
+    )
+
+
+def stream_status_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-monitor")
+    streams.stream_status_monitor(spark, data_dir, f"{root}/monitor", f"{root}/checkpoint")
+    return streams.read_monitor(spark, f"{root}/monitor")
+
+
+def stream_fee_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-alerts")
+    streams.stream_fee_cut_alerts(
+        spark, data_dir, t.platforms(spark, data_dir), f"{root}/cells", f"{root}/alerts", f"{root}/checkpoint"
+    )
+    return streams.read_table_or_empty(spark, streams.ALERT_SCHEMA, f"{root}/alerts")
+
+
+def stream_capture_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-capture")
+    streams.stream_capture_assembly(
+        spark,
+        data_dir,
+        t.addresses(spark, data_dir),
+        t.products(spark, data_dir),
+        t.platforms(spark, data_dir),
+        f"{root}/tables",
+        f"{root}/checkpoint",
+    )
+    return streams.read_assembled(spark, f"{root}/tables")
