@@ -214,6 +214,10 @@ def weekly_fee_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.weekly_fee_trend(t.observations(spark, data_dir), t.platforms(spark, data_dir))
 
 
+def fee_cut_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.fee_cut_forecast(t.observations(spark, data_dir))
+
+
 def daypart_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daypart_comparison(t.observations(spark, data_dir), t.platforms(spark, data_dir))
 

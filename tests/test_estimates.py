@@ -67,3 +67,37 @@ def test_price_effects_match_direct_least_squares(spark, data_root):
         want = 100.0 * (np.exp(beta[k]) - 1.0)
         assert abs(got[c]["effect_pct"] - want) <= 1e-6 * max(1.0, abs(want))
         assert got[c]["rows"] == sum(1 for r in rows if r["platform"] == c)
+
+
+def test_fee_cut_forecast_counts_match_a_direct_walk(spark, data_root):
+    from canasta.operators import history
+    from canasta.operators.cells import cell_rows
+
+    obs = t.observations(spark, f"{data_root}/odd")
+    got = {(r["platform"], r["address_id"], r["restaurant"]): r for r in history.fee_cut_forecast(obs).collect()}
+    rows = (
+        cell_rows(obs)
+        .where("restaurant_available AND scrape_status <> 'error' AND delivery_fee IS NOT NULL")
+        .select("platform", "address_id", "restaurant", "run_id", "delivery_fee")
+        .collect()
+    )
+    series: dict = {}
+    for r in rows:
+        series.setdefault((r[0], r[1], r[2]), {}).setdefault(r[3], []).append(float(r[4]))
+    base: dict = {}
+    for key, runs in series.items():
+        fees = [sum(v) / len(v) for _, v in sorted(runs.items())]
+        cuts = sum(1 for a, b in zip(fees, fees[1:]) if b < a)
+        b = base.setdefault(key[0], [0, 0])
+        b[0] += cuts
+        b[1] += len(fees) - 1
+    for key, runs in series.items():
+        if key[0] == "veloz":
+            assert key not in got
+            continue
+        fees = [sum(v) / len(v) for _, v in sorted(runs.items())]
+        cuts = sum(1 for a, b in zip(fees, fees[1:]) if b < a)
+        g = got[key]
+        assert (g["transitions"], g["cuts"]) == (len(fees) - 1, cuts)
+        rate = base[key[0]][0] / base[key[0]][1] if base[key[0]][1] else 0.0
+        assert abs(g["cut_probability"] - (cuts + 10 * rate) / (len(fees) - 1 + 10)) < 1e-12
