@@ -24,6 +24,7 @@ from canasta.operators.history import fee_cuts
 from canasta.operators.measures import is_free
 from canasta.plans.assemble import assemble_observations
 from canasta.sources import store
+from canasta.sources.store import write_partitions
 from canasta.sources.tables import ELEMENT_SCHEMA, OBSERVATION_SCHEMA, VISIT_SCHEMA
 from canasta.streaming.runner import (  # re-exported for the job wrappers
     read_table_or_empty,
@@ -202,9 +203,12 @@ def stream_fee_cut_alerts(spark: SparkSession, source_dir: str, platforms: DataF
         )
         fresh = fee_cuts(series)
         old = read_table_or_empty(spark, ALERT_SCHEMA, alerts_path)
-        kept = old.join(touched, SERIES_KEY, "left_anti")
-        merged = kept.unionByName(fresh.select(*[f.name for f in ALERT_SCHEMA.fields])).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(alerts_path)
+        # Rewrite only the platform partitions the batch touched.
+        kept = old.join(touched.select("platform").distinct(), "platform", "left_semi").join(
+            touched, SERIES_KEY, "left_anti"
+        )
+        merged = kept.unionByName(fresh.select(*[f.name for f in ALERT_SCHEMA.fields]))
+        write_partitions(merged, alerts_path, ["platform"], reads_target=True)
 
     stream = table_stream(spark, source_dir, "observations", max_files_per_trigger)
     run_until_caught_up(start_foreach_batch(stream, handle, checkpoint))
@@ -256,13 +260,7 @@ def stream_capture_assembly(spark: SparkSession, source_dir: str, addresses: Dat
         e = read_table_or_empty(spark, ELEMENT_STORE_SCHEMA, elements_path).join(runs, "run_id", "left_semi")
         obs = assemble_observations(v, e, addresses, products, platforms)
         rows = obs.withColumn("capture_run", F.regexp_extract("snapshot_file", r"^combined_(.*)\.json$", 1))
-        checkpointed = rows.checkpoint(eager=True)
-        (
-            checkpointed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("capture_run")
-            .parquet(out_path)
-        )
+        write_partitions(rows, out_path, ["capture_run"], reads_target=False)
 
     run_until_caught_up(start_foreach_batch(_capture_stream(spark, source_dir, max_files_per_trigger), handle,
                                             checkpoint))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from canasta.session import checkpoint_root
+from canasta.sources.store import write_partitions
 from canasta.sources.tables import SCHEMAS
 
 
@@ -56,15 +56,18 @@ def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.Str
     frozen with a reliable checkpoint before they overwrite the old files.
     """
     rows = rows.select(*[f.name for f in schema.fields])
-    old = read_table_or_empty(spark, schema, path).select(*[f.name for f in schema.fields])
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        write_partitions(rows, path, partitions, reads_target=False)
+        return
+    old = stored.select(*[f.name for f in schema.fields])
     touched = rows.select(*partitions).distinct()
     cond = reduce(lambda a, b: a & b, [old[c].eqNullSafe(touched[c]) for c in partitions])
     old = old.join(touched, cond, "left_semi")
     kcond = reduce(lambda a, b: a & b, [old[c].eqNullSafe(rows[c]) for c in key])
     kept = old.join(rows, kcond, "left_anti")
-    checkpoint_root(spark)
-    merged = kept.unionByName(rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    write_partitions(kept.unionByName(rows), path, partitions, reads_target=True)
 
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
