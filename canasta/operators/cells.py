@@ -31,13 +31,16 @@ def cell_rows(obs: DataFrame) -> DataFrame:
     return latest_copy(obs.withColumn("run_id", run_id("snapshot_file")), CELL_KEY)
 
 
-def usable_rows(cells: DataFrame, platforms: DataFrame) -> DataFrame:
-    """Cell rows with the store available, not failed, and a platform that has a profile."""
-    known = platforms.select("platform").distinct()
-    return cells.where(F.col("restaurant_available") & (F.col("scrape_status") != "error")).join(
-        known, "platform", "left_semi"
-    )
+def known_platform_rows(obs: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Rows whose platform has a profile (all copies of a cell share their platform)."""
+    return obs.join(platforms.select("platform").distinct(), "platform", "left_semi")
 
 
 def usable_cells(obs: DataFrame, platforms: DataFrame) -> DataFrame:
-    return usable_rows(cell_rows(obs), platforms)
+    """Cell rows with the store available, not failed, and a platform that has a profile.
+
+    The platform test runs before the dedup, which it does not change; the
+    availability and status tests run after it, on the surviving copy.
+    """
+    cells = cell_rows(known_platform_rows(obs, platforms))
+    return cells.where(F.col("restaurant_available") & (F.col("scrape_status") != "error"))

@@ -171,7 +171,10 @@ def check_completeness(obs: DataFrame, products: DataFrame) -> DataFrame:
         F.count_if(F.col("_known").isNotNull() & (F.col("_n") >= 2)).alias("duplicate_cells"),
         F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("extra_rows"),
     )
-    run_addresses = r.groupBy("run_id").agg(F.count_distinct("address_id").alias("_addresses"))
+    # The run's addresses come from the per-cell counts, so the run choice is not computed twice.
+    run_addresses = cells.select("run_id", "address_id").distinct().groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("_addresses")
+    )
     n_products = products.agg(F.count(F.lit(1)).alias("_products")).withColumn("_k", F.lit(1))
     out = per_platform.join(run_addresses, "run_id").withColumn("_k", F.lit(1)).join(n_products, "_k")
     expected = F.col("_addresses") * F.col("_products")
