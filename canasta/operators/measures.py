@@ -20,6 +20,18 @@ def valid(df: DataFrame, exclude_errors: bool = False) -> DataFrame:
     return out
 
 
+def segment(df: DataFrame, **equals) -> DataFrame:
+    """Rows matching every given column: a value means equality, a list or tuple means membership.
+
+    ``segment(obs, city="San Aurelio", platform=["veloz", "antojo"])``; NULL values never match.
+    """
+    out = df
+    for name, value in equals.items():
+        c = F.col(name)
+        out = out.where(c.isin(*value) if isinstance(value, (list, tuple, set)) else c == value)
+    return out
+
+
 def eta_mid() -> Column:
     """(min + max) / 2 minutes, NULL if either bound is NULL."""
     return eta_sum("estimated_delivery_min", "estimated_delivery_max") / 2.0
