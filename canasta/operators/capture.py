@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from canasta.functions import duck
 from canasta.functions.numeric import round_ratio
+from canasta.config import MAX_PROMOTIONS
 from canasta.functions.text import eta_bounds, fee_by_profile, menu_price, strip_ws
 
 SELECTED_ROLES = ("store_card", "fee", "eta", "menu_item")
@@ -171,34 +172,107 @@ def product_terms(products: DataFrame) -> DataFrame:
     return products.withColumn("search_terms", terms)
 
 
-def match_products(elements: DataFrame, products: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+def page_results(elements: DataFrame, platforms: DataFrame | None = None) -> DataFrame:
+    """Per visit, in one aggregate: chosen card, fee, ETA, promotions and the priced menu items.
+
+    Elements are shuffled once by ``visit_id`` and each page (a group bounded
+    by what one store page shows) is collected into an array; the capture
+    rules then run as JVM higher-order functions over that array, with the
+    same semantics as the single-rule operators above.
+    """
+    item = F.struct(
+        F.col("role"),
+        F.col("card_pos"),
+        F.col("selector_rank"),
+        F.col("dom_pos"),
+        F.col("text"),
+        (~F.coalesce(F.lower("text").contains(F.lower("restaurant")), F.lit(False))).alias("unmatched"),
+        F.when(F.col("role") == "menu_item", menu_price(F.col("text"))).alias("price"),
+    )
+    pages = elements.groupBy("visit_id").agg(
+        F.collect_list(item).alias("_items"), F.first("platform").alias("_pf"), F.first("restaurant").alias("_rest")
+    )
+
+    def of_role(role: str, card: Column | None = None) -> Column:
+        if card is None:
+            return F.filter("_items", lambda x: x["role"] == role)
+        return F.filter("_items", lambda x: (x["role"] == role) & (x["card_pos"] == card))
+
+    cards = F.transform(
+        of_role("store_card"),
+        lambda x: F.struct(x["selector_rank"], x["unmatched"], x["dom_pos"], x["card_pos"]),
+    )
+    chosen = F.array_min(cards)
+    pages = pages.withColumn("_chosen", chosen).withColumn("card_pos", F.col("_chosen.card_pos"))
+    card = F.col("card_pos")
+
+    def first_text(role: str) -> Column:
+        picks = F.transform(of_role(role, card), lambda x: F.struct(x["selector_rank"], x["dom_pos"], x["text"]))
+        return F.array_min(picks)["text"]
+
+    promos = F.transform(of_role("promo", card), lambda x: strip_ws(x["text"]))
+    promos = F.slice(F.array_sort(F.array_distinct(F.filter(promos, lambda t: F.length(t) > 2))), 1, MAX_PROMOTIONS)
+    menu = of_role("menu_item", card)
+    min_rank = F.array_min(F.transform(menu, lambda x: x["selector_rank"]))
+    priced = F.filter(menu, lambda x: (x["selector_rank"] == min_rank) & x["price"].isNotNull())
+    pages = pages.select(
+        "visit_id",
+        "card_pos",
+        (~F.col("_chosen.unmatched")).alias("matched"),
+        F.col("_pf").alias("platform"),
+        F.col("_rest").alias("restaurant"),
+        first_text("fee").alias("fee_text"),
+        first_text("eta").alias("eta_text"),
+        promos.alias("promotions"),
+        F.transform(priced, lambda x: F.struct(x["dom_pos"].alias("dom_pos"), F.lower(x["text"]).alias("low"),
+                                               x["price"].alias("price"))).alias("menu"),
+    )
+    if platforms is None:
+        pages = pages.withColumn("profile", F.lit(None).cast("string"))
+    else:
+        pages = pages.join(platforms.select("platform", "profile"), "platform", "left")
+    lo, hi = eta_bounds(F.col("eta_text"))
+    return pages.select(
+        "visit_id",
+        "platform",
+        "restaurant",
+        "card_pos",
+        "matched",
+        fee_by_profile(F.col("fee_text"), F.col("profile")).alias("delivery_fee"),
+        lo.alias("eta_min"),
+        hi.alias("eta_max"),
+        "promotions",
+        "menu",
+    )
+
+
+def first_term_match(menu: Column, terms: Column) -> Column:
+    """(dom_pos, price) of the first priced menu item (page order) containing one of the lower-cased terms."""
+    hits = F.filter(menu, lambda m: F.exists(terms, lambda t: m["low"].contains(t)))
+    return F.array_min(F.transform(hits, lambda m: F.struct(m["dom_pos"].alias("dom_pos"), m["price"].alias("price"))))
+
+
+def match_products(elements: DataFrame, products: DataFrame) -> DataFrame:
     """Menu price of each product of the visit's restaurant on the chosen store page.
 
     The first selected menu item (page order) that contains a search term and
     shows a '$' price gives ``price`` and ``item_dom_pos``; NULL otherwise.
+    Built on ``page_results``: one shuffle of the elements by visit, then a
+    join to the products of the visit's restaurant (a broadcast dimension).
     """
-    chosen = match_store(elements) if chosen is None else chosen
+    pages = page_results(elements).where(F.col("card_pos").isNotNull())
     prods = product_terms(products).select(
-        F.col("id").alias("product_id"), F.col("restaurant"), F.transform("search_terms", F.lower).alias("_terms")
+        F.col("id").alias("product_id"), "restaurant", F.transform("search_terms", F.lower).alias("_terms")
     )
-    attempts = chosen.select("visit_id", "card_pos", "restaurant").join(prods, "restaurant")
-    items = selected_menu_items(elements).where(F.col("price").isNotNull())
-    items = items.join(chosen.select("visit_id", "card_pos"), ["visit_id", "card_pos"], "left_semi")
-    low = F.lower(F.col("text"))
-    hits = items.join(prods, "restaurant").where(F.exists("_terms", lambda t: low.contains(t)))
-    first_hit = hits.groupBy("visit_id", "product_id").agg(_first([F.col("dom_pos"), F.col("price")]).alias("_h"))
-    return attempts.join(first_hit, ["visit_id", "product_id"], "left").select(
-        "visit_id",
-        "product_id",
-        F.col("_h.dom_pos").alias("item_dom_pos"),
-        F.col("_h.price").alias("price"),
+    hit = first_term_match(F.col("menu"), F.col("_terms"))
+    return pages.select("visit_id", "platform", "restaurant", "menu").join(prods, "restaurant").select(
+        "visit_id", "platform", "product_id", hit["dom_pos"].alias("item_dom_pos"), hit["price"].alias("price")
     )
 
 
 def menu_match_rate(elements: DataFrame, products: DataFrame) -> DataFrame:
     """How often each product's menu price is found, per platform."""
-    chosen = match_store(elements)
-    found = match_products(elements, products, chosen).join(chosen.select("visit_id", "platform"), "visit_id")
+    found = match_products(elements, products)
     g = found.groupBy("platform", "product_id").agg(
         F.count(F.lit(1)).alias("attempts"), F.count("price").alias("found")
     )

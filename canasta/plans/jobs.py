@@ -311,7 +311,7 @@ def match_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture.match_products(t.elements(spark, data_dir), t.products(spark, data_dir))
+    return capture.match_products(t.elements(spark, data_dir), t.products(spark, data_dir)).drop("platform")
 
 
 def menu_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def test_assembly_matches_operators(spark, data_root, folder):
     fees = capture.extract_fees(elements, platforms).select("visit_id", "card_pos", "delivery_fee")
     etas = capture.extract_etas(elements).select("visit_id", "card_pos", "eta_min", "eta_max")
     promos = capture.collect_promotions(elements)
-    prices = capture.match_products(elements, products, chosen)
+    prices = capture.match_products(elements, products).drop("platform")
     v = assemble.latest_visits(visits).where(F.col("load_error").isNull())
     expected = (
         v.join(chosen.select("visit_id", "card_pos"), "visit_id")
