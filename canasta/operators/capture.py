@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from canasta.functions import duck
 from canasta.functions.numeric import round_ratio
+from canasta.functions.snapshots import run_start, week_start
 from canasta.config import MAX_PROMOTIONS
 from canasta.functions.text import eta_bounds, fee_by_profile, menu_price, strip_ws
 
@@ -487,3 +488,39 @@ SELECT c.platform, m.product_id, count(*) AS attempts, count(m.price) AS found,
        {duck.ratio('count(m.price) * 100', 'count(*)', 1)} AS found_pct
 FROM m JOIN c ON m.visit_id = c.visit_id GROUP BY c.platform, m.product_id
 """
+
+
+def capture_selector_drift(elements: DataFrame) -> DataFrame:
+    """Share of page groups found only by a fallback selector, per platform, capture week and role.
+
+    A group is a visit's store cards, or a (visit, card)'s fee, ETA or menu
+    items, as in ``first_matching_source``. When the first selector that
+    finds anything is not the preferred one (rank above 1), the page layout
+    has likely changed; a rising share flags a selector to update before
+    captures start failing.
+    """
+    e = elements.where(F.col("role").isin(*SELECTED_ROLES))
+    card_group = F.when(F.col("role") != "store_card", F.col("card_pos"))
+    groups = e.groupBy("visit_id", "role", card_group.alias("_card")).agg(
+        F.min("selector_rank").alias("_rank"), F.first("platform").alias("platform"), F.first("run_id").alias("run_id")
+    )
+    week = week_start(run_start("run_id"))
+    return (
+        groups.withColumn("week_start", week)
+        .groupBy("platform", "week_start", "role")
+        .agg(F.count(F.lit(1)).alias("groups"), F.count_if(F.col("_rank") > 1).alias("fallback_groups"))
+        .withColumn("fallback_pct", round_ratio(F.col("fallback_groups") * 100, F.col("groups"), 1))
+    )
+
+
+CAPTURE_SELECTOR_DRIFT_SQL = f"""
+WITH g AS (
+  SELECT visit_id, role, CASE WHEN role <> 'store_card' THEN card_pos END AS c, min(selector_rank) AS r,
+         any_value(platform) AS platform, any_value(run_id) AS run_id
+  FROM elements WHERE role IN ('store_card', 'fee', 'eta', 'menu_item') GROUP BY 1, 2, 3
+)
+SELECT platform, CAST(date_trunc('week', strptime(run_id, '%Y-%m-%d_%H-%M')) AS DATE) AS week_start, role,
+       count(*) AS groups, count(*) FILTER (WHERE r > 1) AS fallback_groups,
+       {duck.ratio('count(*) FILTER (WHERE r > 1) * 100', 'count(*)', 1)} AS fallback_pct
+FROM g GROUP BY 1, 2, 3
+"""

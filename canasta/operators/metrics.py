@@ -602,3 +602,36 @@ SELECT t.run_id, t.total_rows, t.platforms, coalesce(t.cities, []) AS cities, t.
          AS fee_by_platform
 FROM t
 """
+
+
+def eta_promise_width(obs: DataFrame) -> DataFrame:
+    """Width of the promised delivery window (max − min minutes) per platform and zone type.
+
+    Over valid rows with both bounds: mean width to 1 decimal, and how many
+    promises are inverted (minimum above maximum), a capture or display fault.
+    """
+    lo, hi = F.col("estimated_delivery_min").cast("long"), F.col("estimated_delivery_max").cast("long")
+    both = lo.isNotNull() & hi.isNotNull()
+    width = F.when(both, hi - lo)
+    return (
+        valid(obs)
+        .where(F.col("zone_type").isNotNull())
+        .groupBy("platform", "zone_type")
+        .agg(
+            F.count(width).alias("rows"),
+            round_ratio(F.sum(width), F.count(width), 1).alias("avg_width"),
+            F.count_if(both & (lo > hi)).alias("inverted"),
+        )
+        .where(F.col("rows") > 0)
+    )
+
+
+ETA_PROMISE_WIDTH_SQL = f"""
+SELECT platform, zone_type, count(w) AS rows,
+       {duck.ratio('CAST(sum(w) AS BIGINT)', 'count(w)', 1)} AS avg_width,
+       count(*) FILTER (WHERE w < 0) AS inverted
+FROM (SELECT platform, zone_type,
+             CAST(estimated_delivery_max AS BIGINT) - estimated_delivery_min AS w
+      FROM observations WHERE restaurant_available AND zone_type IS NOT NULL)
+GROUP BY platform, zone_type HAVING count(w) > 0
+"""

@@ -410,3 +410,18 @@ def stream_capture_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     return streams.read_assembled(spark, f"{root}/tables")
+
+
+# --- further comparisons ------------------------------------------------------------
+
+
+def capture_selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.capture_selector_drift(t.elements(spark, data_dir))
+
+
+def promo_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.promo_price_effect(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def eta_promise_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.eta_promise_width(t.observations(spark, data_dir))

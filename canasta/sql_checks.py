@@ -74,4 +74,7 @@ REFERENCE_SQL = {
     "capture_health_by_run": capture.CAPTURE_HEALTH_BY_RUN_SQL,
     "read_addresses": dimensions.READ_ADDRESSES_SQL,
     "read_products": dimensions.READ_PRODUCTS_SQL,
+    "capture_selector_drift": capture.CAPTURE_SELECTOR_DRIFT_SQL,
+    "promo_price_effect": promotions.PROMO_PRICE_EFFECT_SQL,
+    "eta_promise_width": metrics.ETA_PROMISE_WIDTH_SQL,
 }
