@@ -59,3 +59,42 @@ def test_union_and_segment(spark, data_root):
     assert u.count() == obs.count() and u.where(F.col("screenshot_path").isNotNull()).count() <= obs.count()
     seg = segment(obs, platform=["veloz", "antojo"], restaurant_available=True)
     assert seg.count() == obs.where("platform IN ('veloz', 'antojo') AND restaurant_available").count()
+
+
+def test_dimension_json_reader(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from canasta.sources.dimensions import clean_products, read_dimension_json
+
+    # Made-up product list for the test; cp-like text keeps its leading zero.
+    items = [
+        {"id": "p1", "name": "Uno", "category": "retail", "restaurant": "R", "search_terms": None,
+         "reference_price_mxn": 12.5},
+        {"id": "p2", "name": "Dos", "category": "fast_food", "restaurant": "R", "search_terms": ["dos", "2"],
+         "reference_price_mxn": 7, "notes": "0123"},
+    ]
+    path = tmp_path / "products.json"
+    path.write_text(json.dumps(items))
+    rows = {r["id"]: r for r in clean_products(read_dimension_json(spark, str(path), "products")).collect()}
+    assert rows["p1"]["search_terms"] == ["Uno"] and rows["p2"]["search_terms"] == ["dos", "2"]
+    assert str(rows["p1"]["reference_price_mxn"]) == "12.50" and rows["p2"]["notes"] == "0123"
+    with pytest.raises(AnalysisException):
+        read_dimension_json(spark, str(tmp_path / "missing.json"), "addresses").count()
+
+
+def test_limit_addresses_keeps_file_order(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from canasta.sources import dimensions
+
+    d = f"{data_root}/sf0.01"
+    addresses = t.addresses(spark, d)
+    ids = pq.read_table(f"{d}/addresses.parquet", columns=["id"]).column("id").to_pylist()
+    first = dimensions.limit_addresses(addresses, 5).orderBy("position").collect()
+    assert [r["id"] for r in first] == ids[:5] and [r["position"] for r in first] == [1, 2, 3, 4, 5]
+    assert dimensions.limit_addresses(addresses, 0).count() == len(ids)
+    assert dimensions.limit_addresses(addresses).count() == len(ids)
+    visits = t.visits(spark, d)
+    kept = dimensions.restrict_to_addresses(visits, dimensions.limit_addresses(addresses, 5))
+    assert kept.where(~F.col("address_id").isin(ids[:5])).count() == 0
+    assert kept.count() == visits.where(F.col("address_id").isin(ids[:5])).count()
