@@ -393,7 +393,7 @@ def stream_status_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fee_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-alerts")
     streams.stream_fee_cut_alerts(
-        spark, data_dir, t.platforms(spark, data_dir), f"{root}/cells", f"{root}/alerts", f"{root}/checkpoint"
+        spark, data_dir, t.platforms(spark, data_dir), f"{root}/state", f"{root}/alerts", f"{root}/checkpoint"
     )
     return streams.read_table_or_empty(spark, streams.ALERT_SCHEMA, f"{root}/alerts")
 

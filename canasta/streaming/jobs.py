@@ -180,35 +180,60 @@ ALERT_SCHEMA = T.StructType(
 SERIES_KEY = ["platform", "address_id", "restaurant"]
 
 
-def stream_fee_cut_alerts(spark: SparkSession, source_dir: str, platforms: DataFrame, cells_path: str,
+SERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("platform", T.StringType()),
+        T.StructField("address_id", T.StringType()),
+        T.StructField("restaurant", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("fee", T.DoubleType()),
+    ]
+)
+
+
+def stream_fee_cut_alerts(spark: SparkSession, source_dir: str, platforms: DataFrame, work_dir: str,
                           alerts_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep fee-cut alerts current as snapshot rows arrive.
 
-    Each batch is merged into a keyed cell store (latest copy per run cell);
-    the fee series it touches are recomputed from that store and their
-    alerts replaced, so a late row that changes a run's fee also withdraws
-    alerts it invalidates.
+    Three keyed tables under ``work_dir`` carry the state:
+
+    - ``cells``: the latest copy per run cell (the snapshot store);
+    - ``series``: one fee per store and run (NULL once no usable row is left),
+      recomputed only for the (run, platform) partitions a batch touched;
+    - the alerts, whose touched series are rebuilt from ``series`` alone.
+
+    A late row that changes a run's fee therefore also withdraws or raises
+    the alerts it affects, and a batch reads only its own runs from the
+    large cell store.
     """
+    cells_path, series_path = f"{work_dir}/cells", f"{work_dir}/series"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted, _ = store.split_known_platforms(batch, platforms)
         store.upsert_store(spark, cells_path, accepted)
-        touched = accepted.select(*SERIES_KEY).distinct()
-        cells = store.read_store(spark, cells_path).join(touched, SERIES_KEY, "left_semi")
-        usable = cells.where(
-            F.col("restaurant_available") & (F.col("scrape_status") != "error") & F.col("delivery_fee").isNotNull()
+        touched = accepted.select("run_id", *SERIES_KEY).distinct()
+        parts = touched.select("run_id", "platform").distinct()
+        cells = store.read_store(spark, cells_path).join(parts, ["run_id", "platform"], "left_semi")
+        cells = cells.join(touched, ["run_id", *SERIES_KEY], "left_semi")
+        usable = F.col("restaurant_available") & (F.col("scrape_status") != "error")
+        fee = F.when(usable, F.col("delivery_fee"))
+        fees = cells.groupBy(*SERIES_KEY, "run_id").agg(
+            F.try_divide(F.sum(fee).cast("double"), F.count(fee).cast("double")).alias("fee")
         )
-        series = usable.groupBy(*SERIES_KEY, "run_id").agg(
-            (F.sum("delivery_fee").cast("double") / F.count("delivery_fee")).alias("fee")
+        upsert_by_key(spark, series_path, fees, SERIES_SCHEMA, [*SERIES_KEY, "run_id"], ["platform"])
+        series_keys = touched.select(*SERIES_KEY).distinct()
+        series = (
+            read_table_or_empty(spark, SERIES_SCHEMA, series_path)
+            .join(series_keys, SERIES_KEY, "left_semi")
+            .where(F.col("fee").isNotNull())
         )
-        fresh = fee_cuts(series)
+        fresh = fee_cuts(series).select(*[f.name for f in ALERT_SCHEMA.fields])
         old = read_table_or_empty(spark, ALERT_SCHEMA, alerts_path)
         # Rewrite only the platform partitions the batch touched.
-        kept = old.join(touched.select("platform").distinct(), "platform", "left_semi").join(
-            touched, SERIES_KEY, "left_anti"
+        kept = old.join(series_keys.select("platform").distinct(), "platform", "left_semi").join(
+            series_keys, SERIES_KEY, "left_anti"
         )
-        merged = kept.unionByName(fresh.select(*[f.name for f in ALERT_SCHEMA.fields]))
-        write_partitions(merged, alerts_path, ["platform"], reads_target=True)
+        write_partitions(kept.unionByName(fresh), alerts_path, ["platform"], reads_target=True)
 
     stream = table_stream(spark, source_dir, "observations", max_files_per_trigger)
     run_until_caught_up(start_foreach_batch(stream, handle, checkpoint))

@@ -86,9 +86,9 @@ def test_kpi_monitor_board_streams_equal_batch(spark, staged):
 def test_fee_cut_alert_stream_equals_batch(spark, staged):
     source, root, land_rest, src = staged
     platforms = t.platforms(spark, src)
-    streams.stream_fee_cut_alerts(spark, source, platforms, f"{root}/cells", f"{root}/a", f"{root}/c", 1)
+    streams.stream_fee_cut_alerts(spark, source, platforms, f"{root}/state", f"{root}/a", f"{root}/c", 1)
     land_rest()
-    streams.stream_fee_cut_alerts(spark, source, platforms, f"{root}/cells", f"{root}/a", f"{root}/c", 1)
+    streams.stream_fee_cut_alerts(spark, source, platforms, f"{root}/state", f"{root}/a", f"{root}/c", 1)
     got = streams.read_table_or_empty(spark, streams.ALERT_SCHEMA, f"{root}/a")
     want = history.fee_cut_alerts(t.observations(spark, src), platforms)
     _same(got.select(*want.columns), want)
