@@ -27,6 +27,8 @@ from canasta.config import MAX_PROMOTIONS
 from canasta.functions.text import eta_bounds, fee_by_profile, menu_price, strip_ws
 
 SELECTED_ROLES = ("store_card", "fee", "eta", "menu_item")
+# Elements equal in these columns are copies of one page node.
+COPY_KEY = ("visit_id", "role", "selector_rank", "dom_pos")
 
 
 def _first(struct_fields: list[Column]) -> Column:
@@ -40,11 +42,17 @@ def first_matching_source(elements: DataFrame) -> DataFrame:
     Store cards are grouped per visit; fee, ETA and menu items per visit and
     card. Promotions are not selected this way. Exact repeated rows collapse.
     """
-    e = elements.where(F.col("role").isin(*SELECTED_ROLES))
+    # Copies collapse first (a partial aggregate per map task), so however many
+    # copies a node has, each window group holds one page's elements.
+    e = (
+        elements.where(F.col("role").isin(*SELECTED_ROLES))
+        .select("visit_id", "role", "card_pos", "selector_rank", "dom_pos", "text")
+        .dropDuplicates(list(COPY_KEY))
+    )
     card_group = F.when(F.col("role") != "store_card", F.col("card_pos"))
     w = Window.partitionBy("visit_id", "role", card_group)
     kept = e.withColumn("_min_rank", F.min("selector_rank").over(w)).where(F.col("selector_rank") == F.col("_min_rank"))
-    return kept.select("visit_id", "role", "card_pos", "selector_rank", "dom_pos", "text").dropDuplicates()
+    return kept.drop("_min_rank")
 
 
 FIRST_MATCHING_SOURCE_SQL = """
@@ -88,7 +96,11 @@ def extract_etas(elements: DataFrame) -> DataFrame:
 def selected_menu_items(elements: DataFrame) -> DataFrame:
     """Menu items of the first matching selector per (visit, card), repeats collapsed, with their price."""
     w = Window.partitionBy("visit_id", "card_pos")
-    items = elements.where(F.col("role") == "menu_item")
+    items = (
+        elements.where(F.col("role") == "menu_item")
+        .select("visit_id", "role", "card_pos", "selector_rank", "dom_pos", "restaurant", "text")
+        .dropDuplicates(list(COPY_KEY))
+    )
     kept = items.withColumn("_min_rank", F.min("selector_rank").over(w)).where(F.col("selector_rank") == F.col("_min_rank"))
     return (
         kept.select("visit_id", "card_pos", "dom_pos", "restaurant", "text")
@@ -190,8 +202,9 @@ def page_results(elements: DataFrame, platforms: DataFrame | None = None) -> Dat
         (~F.coalesce(F.lower("text").contains(F.lower("restaurant")), F.lit(False))).alias("unmatched"),
         F.when(F.col("role") == "menu_item", menu_price(F.col("text"))).alias("price"),
     )
+    # collect_set drops exact copies inside each map task's partial aggregate.
     pages = elements.groupBy("visit_id").agg(
-        F.collect_list(item).alias("_items"), F.first("platform").alias("_pf"), F.first("restaurant").alias("_rest")
+        F.collect_set(item).alias("_items"), F.first("platform").alias("_pf"), F.first("restaurant").alias("_rest")
     )
 
     def of_role(role: str, card: Column | None = None) -> Column:
