@@ -274,3 +274,51 @@ def _solve_effects(row, p_count: int, focal_idx: int | None) -> list:
         effects[j] = float(100.0 * (np.exp(a[k]) - 1.0))
     return effects
 
+
+
+def zone_price_gradient(obs: DataFrame, platforms: DataFrame, base_zone: str = config.HIGH_INCOME_ZONE,
+                        zone_order=config.ZONE_ORDER) -> DataFrame:
+    """How a platform's price and fee for a product step across zone types, against a base zone.
+
+    Usable run cells with a price, per (platform, product, zone type):
+    rows, mean price and fee to cents, and ``price_index`` = 100 × the
+    zone's exact mean price ÷ the base zone's (NULL without base rows).
+    The index is read on the small aggregate, one window per platform and
+    product.
+    """
+    u = usable_cells(obs, platforms).where(F.col("price_product").isNotNull() & F.col("zone_type").isNotNull())
+    g = u.groupBy("platform", "product_id", "zone_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        money_mean("price_product").alias("avg_price"),
+        money_mean("delivery_fee").alias("avg_fee"),
+        F.sum("price_product").cast("double").alias("_s"),
+    )
+    mean = F.col("_s") / F.col("rows")
+    base = F.max(F.when(F.col("zone_type") == base_zone, mean)).over(Window.partitionBy("platform", "product_id"))
+    order = F.array_position(F.array(*[F.lit(z) for z in zone_order]), F.col("zone_type")).cast("int")
+    return g.select(
+        "platform",
+        "product_id",
+        "zone_type",
+        order.alias("zone_order"),
+        "rows",
+        "avg_price",
+        "avg_fee",
+        F.when(base > 0, mean * 100.0 / base).alias("price_index"),
+    )
+
+
+ZONE_PRICE_GRADIENT_SQL = f"""
+WITH {duck.CELL_ROWS},
+g AS (
+  SELECT platform, product_id, zone_type, count(*) AS rows, {duck.money_mean('price_product')} AS avg_price,
+         {duck.money_mean('delivery_fee')} AS avg_fee, CAST(sum(price_product) AS DOUBLE) / count(*) AS m
+  FROM usable WHERE price_product IS NOT NULL AND zone_type IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT platform, product_id, zone_type,
+       CAST(nullif(list_position(['high_income', 'mid_high', 'mid', 'popular', 'suburban', 'popular_suburban'],
+                                 zone_type), 0) AS INTEGER) AS zone_order,
+       rows, avg_price, avg_fee,
+       CASE WHEN b > 0 THEN m * 100.0 / b END AS price_index
+FROM (SELECT *, max(CASE WHEN zone_type = 'high_income' THEN m END) OVER (PARTITION BY platform, product_id) AS b FROM g)
+"""

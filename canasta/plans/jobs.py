@@ -425,3 +425,11 @@ def promo_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_promise_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.eta_promise_width(t.observations(spark, data_dir))
+
+
+def store_availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.store_availability_trend(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def zone_price_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.zone_price_gradient(t.observations(spark, data_dir), t.platforms(spark, data_dir))

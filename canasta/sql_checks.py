@@ -77,4 +77,6 @@ REFERENCE_SQL = {
     "capture_selector_drift": capture.CAPTURE_SELECTOR_DRIFT_SQL,
     "promo_price_effect": promotions.PROMO_PRICE_EFFECT_SQL,
     "eta_promise_width": metrics.ETA_PROMISE_WIDTH_SQL,
+    "store_availability_trend": history.STORE_AVAILABILITY_TREND_SQL,
+    "zone_price_gradient": market.ZONE_PRICE_GRADIENT_SQL,
 }
