@@ -32,21 +32,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for stores, stream checkpoints and lineage cuts.
 
-    Stores, streaming checkpoints and lineage cuts all live below it, so every
-    executor and a restarted driver see them. Only a local-mode session without
-    the setting gets a fresh folder of its own.
+    It is the session's checkpoint directory, which Spark derives from
+    ``spark.checkpoint.dir`` (storage the whole cluster sees). A local-mode
+    session without that setting gets a fresh folder of its own; a cluster
+    session without it is an error, as a machine-local folder would not
+    survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current is None:
+        configured = sc.getConf().get("spark.checkpoint.dir")
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="canasta-"))
+        else:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="canasta-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -15,13 +15,6 @@ from canasta.sources import snapshots
 from canasta.sources import tables as t
 
 
-def _json_files(folder):
-    out = []
-    for root, _, names in os.walk(folder):
-        out += [os.path.join(root, n) for n in names if n.endswith(".json")]
-    return out
-
-
 def test_combined_export_round_trip(spark, data_root):
     obs = t.observations(spark, f"{data_root}/odd")
     out = f"{checkpoint_root(spark)}/tests/export-{uuid.uuid4().hex}"
