@@ -367,21 +367,21 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.stream_snapshot_ingest(
         spark, data_dir, t.platforms(spark, data_dir), f"{root}/store", f"{root}/quarantine", f"{root}/checkpoint"
     )
-    return store.read_store(spark, f"{root}/store")
+    return streams.read_table_or_empty(spark, store.STORE_SCHEMA, f"{root}/store").select(*store.STORE_COLUMNS)
 
 
 def stream_current_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-board")
     streams.stream_current_price_board(spark, data_dir, f"{root}/board", f"{root}/checkpoint")
-    return store.board_view(store.read_board(spark, f"{root}/board"))
+    board = streams.read_table_or_empty(spark, store.BOARD_SCHEMA, f"{root}/board")
+    return store.board_view(board.select(*[f.name for f in store.BOARD_SCHEMA.fields]))
 
 
 def stream_platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-kpis")
     streams.stream_platform_kpis(spark, data_dir, f"{root}/kpis", f"{root}/checkpoint")
-    return spark.read.schema(streams.KPI_SCHEMA).parquet(f"{root}/kpis").select(
-        *[f.name for f in streams.KPI_SCHEMA.fields]
-    )
+    kpis = streams.read_table_or_empty(spark, streams.KPI_SCHEMA, f"{root}/kpis")
+    return kpis.select(*[f.name for f in streams.KPI_SCHEMA.fields])
 
 
 def stream_status_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
