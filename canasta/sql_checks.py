@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from canasta.operators import capture, compare, history, market, measures, metrics, promotions, quality
 from canasta.sources import dimensions, snapshots, store
+from canasta.streaming import jobs as streams
 
 REFERENCE_SQL = {
     "observation_measures": measures.OBSERVATION_MEASURES_SQL,
@@ -79,4 +80,10 @@ REFERENCE_SQL = {
     "eta_promise_width": metrics.ETA_PROMISE_WIDTH_SQL,
     "store_availability_trend": history.STORE_AVAILABILITY_TREND_SQL,
     "zone_price_gradient": market.ZONE_PRICE_GRADIENT_SQL,
+    # Streams end equal to their batch jobs, so they share the batch statements.
+    "stream_snapshot_ingest": store.INGEST_SNAPSHOTS_SQL,
+    "stream_current_price_board": store.CURRENT_PRICE_BOARD_SQL,
+    "stream_platform_kpis": metrics.PLATFORM_KPIS_SQL,
+    "stream_fee_cut_alerts": history.FEE_CUT_ALERTS_SQL,
+    "stream_status_monitor": streams.STATUS_MONITOR_SQL,
 }

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canasta import config
+from canasta.functions import duck
 from canasta.functions.numeric import cents, eta_sum, round_money, round_ratio
 from canasta.operators.history import fee_cuts
 from canasta.operators.measures import is_free
@@ -294,3 +295,12 @@ def stream_capture_assembly(spark: SparkSession, source_dir: str, addresses: Dat
 def read_assembled(spark: SparkSession, work_dir: str) -> DataFrame:
     out = read_table_or_empty(spark, OUTPUT_SCHEMA, f"{work_dir}/observations")
     return out.select(*[f.name for f in OBSERVATION_SCHEMA.fields])
+
+
+STATUS_MONITOR_SQL = f"""
+SELECT platform, date_trunc('hour', timestamp) AS window_start, count(*) AS rows,
+       count(*) FILTER (WHERE scrape_status = 'error') AS error_rows,
+       count(*) FILTER (WHERE NOT restaurant_available) AS unavailable_rows,
+       {duck.ratio("count(*) FILTER (WHERE scrape_status = 'error') * 100", 'count(*)', 1)} AS error_pct
+FROM observations GROUP BY 1, 2
+"""
