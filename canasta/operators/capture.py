@@ -278,9 +278,15 @@ def match_products(elements: DataFrame, products: DataFrame) -> DataFrame:
     prods = product_terms(products).select(
         F.col("id").alias("product_id"), "restaurant", F.transform("search_terms", F.lower).alias("_terms")
     )
-    hit = first_term_match(F.col("menu"), F.col("_terms"))
-    return pages.select("visit_id", "platform", "restaurant", "menu").join(prods, "restaurant").select(
-        "visit_id", "platform", "product_id", hit["dom_pos"].alias("item_dom_pos"), hit["price"].alias("price")
+    # The pick is computed once into a column and then split, not once per field.
+    hits = (
+        pages.select("visit_id", "platform", "restaurant", "menu")
+        .join(prods, "restaurant")
+        .withColumn("_hit", first_term_match(F.col("menu"), F.col("_terms")))
+    )
+    return hits.select(
+        "visit_id", "platform", "product_id", F.col("_hit.dom_pos").alias("item_dom_pos"),
+        F.col("_hit.price").alias("price"),
     )
 
 
