@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canasta.config import MAX_PROMOTIONS
 from canasta.functions import duck
+from canasta.functions.joins import dimension
 from canasta.functions.numeric import round_ratio
 from canasta.functions.snapshots import run_start, week_start
-from canasta.config import MAX_PROMOTIONS
 from canasta.functions.text import eta_bounds, fee_by_profile, menu_price, strip_ws
 
 SELECTED_ROLES = ("store_card", "fee", "eta", "menu_item")
@@ -76,7 +77,8 @@ def _first_text(elements: DataFrame, role: str) -> DataFrame:
 
 def extract_fees(elements: DataFrame, platforms: DataFrame) -> DataFrame:
     """Delivery fee of each visited store page, read by the fee-text rule of its platform's profile."""
-    fees = _first_text(elements, "fee").join(platforms.select("platform", "profile"), "platform", "left")
+    profiles = dimension(platforms.select("platform", "profile"))
+    fees = _first_text(elements, "fee").join(profiles, "platform", "left")
     return fees.select(
         "visit_id",
         "card_pos",
@@ -244,7 +246,7 @@ def page_results(elements: DataFrame, platforms: DataFrame | None = None) -> Dat
     if platforms is None:
         pages = pages.withColumn("profile", F.lit(None).cast("string"))
     else:
-        pages = pages.join(platforms.select("platform", "profile"), "platform", "left")
+        pages = pages.join(dimension(platforms.select("platform", "profile")), "platform", "left")
     lo, hi = eta_bounds(F.col("eta_text"))
     return pages.select(
         "visit_id",
@@ -275,8 +277,10 @@ def match_products(elements: DataFrame, products: DataFrame) -> DataFrame:
     join to the products of the visit's restaurant (a broadcast dimension).
     """
     pages = page_results(elements).where(F.col("card_pos").isNotNull())
-    prods = product_terms(products).select(
-        F.col("id").alias("product_id"), "restaurant", F.transform("search_terms", F.lower).alias("_terms")
+    prods = dimension(
+        product_terms(products).select(
+            F.col("id").alias("product_id"), "restaurant", F.transform("search_terms", F.lower).alias("_terms")
+        )
     )
     # The pick is computed once into a column and then split, not once per field.
     hits = (
@@ -334,7 +338,7 @@ def failure_rows(visits: DataFrame, elements: DataFrame, products: DataFrame) ->
     not_found = loaded.join(with_cards, "visit_id", "left_anti").withColumn("error_kind", F.lit("store_not_found"))
     load_failed = visits.where(F.col("load_error").isNotNull()).withColumn("error_kind", F.lit("load_failed"))
     failed = load_failed.unionByName(not_found)
-    prods = products.select(F.col("id").alias("product_id"), "restaurant")
+    prods = dimension(products.select(F.col("id").alias("product_id"), "restaurant"))
     return failed.join(prods, "restaurant").select(
         "visit_id",
         "run_id",

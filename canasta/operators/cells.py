@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canasta.functions.joins import dimension
 from canasta.functions.snapshots import run_id
 
 CELL_KEY = ("run_id", "platform", "address_id", "product_id")
@@ -33,7 +34,7 @@ def cell_rows(obs: DataFrame) -> DataFrame:
 
 def known_platform_rows(obs: DataFrame, platforms: DataFrame) -> DataFrame:
     """Rows whose platform has a profile (all copies of a cell share their platform)."""
-    return obs.join(platforms.select("platform").distinct(), "platform", "left_semi")
+    return obs.join(dimension(platforms.select("platform").distinct()), "platform", "left_semi")
 
 
 def usable_cells(obs: DataFrame, platforms: DataFrame) -> DataFrame:

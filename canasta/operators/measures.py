@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canasta.functions.joins import dimension
 from canasta.functions.numeric import eta_sum
 
 
@@ -49,7 +50,7 @@ def promo_count() -> Column:
 
 def observation_measures(obs: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per-row label, ETA midpoint, free flag and promotion count, rows unchanged."""
-    labels = platforms.select("platform", F.col("label").alias("platform_label"))
+    labels = dimension(platforms.select("platform", F.col("label").alias("platform_label")))
     return obs.join(labels, "platform", "left").select(
         "snapshot_file",
         "platform",
@@ -87,7 +88,7 @@ def service_and_total(price: Column, fee: Column, rate: Column) -> tuple[Column,
 
 def total_cost_recompute(obs: DataFrame, platforms: DataFrame) -> DataFrame:
     """Recompute service fee and total from the platform's rate; flag disagreements."""
-    rates = platforms.select("platform", F.col("service_rate").alias("_rate"))
+    rates = dimension(platforms.select("platform", F.col("service_rate").alias("_rate")))
     joined = obs.join(rates, "platform", "left")
     service, total = service_and_total(F.col("price_product"), F.col("delivery_fee"), F.col("_rate"))
     out = joined.select(
