@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from canasta import config
 from canasta.functions import duck
+from canasta.functions.joins import dimension
 from canasta.functions.snapshots import run_id, run_start
 from canasta.functions.text import strip_ws
 from canasta.operators.metrics import RUN_ROWS_SQL, run_rows
@@ -159,7 +160,7 @@ def check_completeness(obs: DataFrame, products: DataFrame) -> DataFrame:
     check joins the product ids, a dimension the planner broadcasts.
     """
     r = run_rows(obs)
-    known = products.select(F.col("id").alias("product_id")).distinct().withColumn("_known", F.lit(True))
+    known = dimension(products.select(F.col("id").alias("product_id")).distinct().withColumn("_known", F.lit(True)))
     cells = (
         r.groupBy("run_id", "platform", "address_id", "product_id")
         .agg(F.count(F.lit(1)).alias("_n"))
