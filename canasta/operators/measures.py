@@ -48,6 +48,24 @@ def promo_count() -> Column:
     return F.coalesce(F.size("discounts_active"), F.lit(0)).cast("int")
 
 
+def with_labels(df: DataFrame, platforms: DataFrame, zone_labels: dict[str, str] | None = None,
+                keep_code: bool = False) -> DataFrame:
+    """Add ``platform_label`` (from the platforms table) and, given a mapping, ``zone_label``.
+
+    An unknown code gives NULL, or the code itself with ``keep_code``. The
+    zone mapping is a literal map in the plan, so no join is needed.
+    """
+    labels = dimension(platforms.select("platform", F.col("label").alias("platform_label")))
+    out = df.join(labels, "platform", "left")
+    if keep_code:
+        out = out.withColumn("platform_label", F.coalesce("platform_label", "platform"))
+    if zone_labels is not None:
+        pairs = [F.lit(x) for kv in sorted(zone_labels.items()) for x in kv]
+        label = F.try_element_at(F.create_map(*pairs), F.col("zone_type"))
+        out = out.withColumn("zone_label", F.coalesce(label, F.col("zone_type")) if keep_code else label)
+    return out
+
+
 def observation_measures(obs: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per-row label, ETA midpoint, free flag and promotion count, rows unchanged."""
     labels = dimension(platforms.select("platform", F.col("label").alias("platform_label")))

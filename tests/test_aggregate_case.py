@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from canasta.operators import compare, metrics, promotions
 from canasta.sources.tables import OBSERVATION_SCHEMA
@@ -74,3 +75,19 @@ def test_rounding_is_half_away_from_zero(spark):
     assert df.agg(money_mean("x")).first()[0] == Decimal("0.13")
     neg = spark.createDataFrame([(-1,), (-2,)], "n long").agg(round_ratio(F.sum("n"), F.count("n"), 0)).first()[0]
     assert neg == -2.0
+
+
+def test_labels_unknown_codes(spark, case):
+    from canasta.operators.measures import with_labels
+
+    platforms = spark.createDataFrame([("veloz", "Veloz", "A", Decimal("0.08"), 1)],
+                                      "platform string, label string, profile string, service_rate decimal(6,4), sort_pos int")
+    # Made-up zone labels for the test.
+    zones = {"popular": "Popular"}
+    rows = case.withColumn("zone_type", F.lit("popular")).unionByName(
+        case.withColumn("platform", F.lit("otra")).withColumn("zone_type", F.lit("rural"))
+    )
+    got = {(r["platform"], r["platform_label"], r["zone_label"]) for r in with_labels(rows, platforms, zones).collect()}
+    assert got == {("veloz", "Veloz", "Popular"), ("otra", None, None)}
+    kept = {(r["platform_label"], r["zone_label"]) for r in with_labels(rows, platforms, zones, keep_code=True).collect()}
+    assert kept == {("Veloz", "Popular"), ("otra", "rural")}
