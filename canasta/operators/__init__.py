@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out operators: measures, aggregates, comparisons, captures, quality, history."""

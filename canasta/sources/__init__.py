@@ -1,0 +1 @@
+"""Readers, writers and keyed stores: tables, dimensions, snapshot files and exports, the price board."""

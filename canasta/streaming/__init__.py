@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed restart and idempotent keyed upserts."""
