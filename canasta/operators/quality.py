@@ -93,15 +93,19 @@ CHECK_DIMENSIONS_SQL = _check_dimensions_sql()
 
 
 def _observation_rules(anchor: str, price_range, fee_range, eta_range) -> list[tuple[str, Column, Column]]:
-    """(rule, applies-to, violated) for every observation rule."""
+    """(rule, applies-to, violated) for every observation rule.
+
+    A value rule applies to available rows whose columns it reads are all
+    set; ``checked`` counts those rows and ``violations`` the ones breaking it.
+    """
     ok = F.col("restaurant_available")
     price, fee = F.col("price_product"), F.col("delivery_fee")
     lo_eta, hi_eta = F.col("estimated_delivery_min"), F.col("estimated_delivery_max")
     total = F.col("final_price_total")
     rules = [(f"null_{c}", F.lit(True), F.col(c).isNull()) for c in OBSERVATION_REQUIRED]
     rules += [
-        ("anchor_price_range", ok & (F.col("product_id") == anchor) & price.isNotNull(),
-         ~price.between(*price_range)),
+        ("anchor_price_range", ok & F.col("product_id").isNotNull() & price.isNotNull(),
+         (F.col("product_id") == anchor) & ~price.between(*price_range)),
         ("fee_range", ok & fee.isNotNull(), ~fee.between(*fee_range)),
         ("eta_min_range", ok & lo_eta.isNotNull(), ~lo_eta.between(*eta_range)),
         ("eta_order", ok & lo_eta.isNotNull() & hi_eta.isNotNull(), lo_eta > hi_eta),
@@ -131,8 +135,8 @@ def _check_observations_sql() -> str:
     lo_e, hi_e = config.ETA_MIN_RANGE
     rules = [(f"null_{c}", "true", f"{c} IS NULL") for c in OBSERVATION_REQUIRED]
     rules += [
-        ("anchor_price_range", "restaurant_available AND product_id = 'doble_queso' AND price_product IS NOT NULL",
-         f"price_product NOT BETWEEN {lo_p} AND {hi_p}"),
+        ("anchor_price_range", "restaurant_available AND product_id IS NOT NULL AND price_product IS NOT NULL",
+         f"product_id = 'doble_queso' AND price_product NOT BETWEEN {lo_p} AND {hi_p}"),
         ("fee_range", "restaurant_available AND delivery_fee IS NOT NULL", f"delivery_fee NOT BETWEEN {lo_f} AND {hi_f}"),
         ("eta_min_range", "restaurant_available AND estimated_delivery_min IS NOT NULL",
          f"estimated_delivery_min NOT BETWEEN {lo_e} AND {hi_e}"),
