@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 DIMENSION_MAX_ROWS = 1_000_000
 
 
-def dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    ``bound`` is a table with at least as many rows as ``df`` (the raw
+    dimension ``df`` was cleaned or projected from); counting it instead needs
+    no shuffle, as Parquet answers a plain count from file footers.
+    """
+    rows = (bound if bound is not None else df).count()
+    return F.broadcast(df) if rows <= max_rows else df

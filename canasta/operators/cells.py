@@ -34,7 +34,7 @@ def cell_rows(obs: DataFrame) -> DataFrame:
 
 def known_platform_rows(obs: DataFrame, platforms: DataFrame) -> DataFrame:
     """Rows whose platform has a profile (all copies of a cell share their platform)."""
-    return obs.join(dimension(platforms.select("platform").distinct()), "platform", "left_semi")
+    return obs.join(dimension(platforms.select("platform")), "platform", "left_semi")
 
 
 def usable_cells(obs: DataFrame, platforms: DataFrame) -> DataFrame:

@@ -164,7 +164,9 @@ def check_completeness(obs: DataFrame, products: DataFrame) -> DataFrame:
     check joins the product ids, a dimension the planner broadcasts.
     """
     r = run_rows(obs)
-    known = dimension(products.select(F.col("id").alias("product_id")).distinct().withColumn("_known", F.lit(True)))
+    known = dimension(
+        products.select(F.col("id").alias("product_id")).distinct().withColumn("_known", F.lit(True)), bound=products
+    )
     cells = (
         r.groupBy("run_id", "platform", "address_id", "product_id")
         .agg(F.count(F.lit(1)).alias("_n"))
