@@ -27,7 +27,9 @@ from canasta.plans.assemble import assemble_observations
 from canasta.sources import store
 from canasta.sources.store import write_partitions
 from canasta.sources.tables import ELEMENT_SCHEMA, OBSERVATION_SCHEMA, VISIT_SCHEMA
+from canasta.session import checkpoint_root
 from canasta.streaming.runner import (  # re-exported for the job wrappers
+    merge_by_key,
     read_table_or_empty,
     run_until_caught_up,
     start_foreach_batch,
@@ -249,6 +251,7 @@ CAPTURE_ENVELOPE = T.StructType(
         T.StructField("element", ELEMENT_SCHEMA),
     ]
 )
+ELEMENT_COPY_KEY = ("visit_id", "role", "selector_rank", "dom_pos")
 VISIT_STORE_SCHEMA = VISIT_SCHEMA
 ELEMENT_STORE_SCHEMA = ELEMENT_SCHEMA
 OUTPUT_SCHEMA = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField("capture_run", T.StringType())])
@@ -268,23 +271,31 @@ def stream_capture_assembly(spark: SparkSession, source_dir: str, addresses: Dat
     """Assemble observations as visits and page text arrive.
 
     Visits and elements stream through one query (so batches apply in
-    order), land in run-partitioned stores with repeats collapsed, and every
-    run a batch touches is re-assembled from the stores and replaces that
-    run's observations. Late page text of a run therefore updates it.
+    order). For every run a batch touches, the stored and new visits and
+    elements are merged (repeats collapsed) and frozen once; they replace the
+    run's partitions of the stores and are re-assembled to replace that run's
+    observations. Late page text of a run therefore updates it.
     """
     visits_path, elements_path, out_path = (f"{work_dir}/{n}" for n in ("visits", "elements", "observations"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_visits = batch.where(F.col("visit").isNotNull()).select("visit.*")
-        new_elements = batch.where(F.col("element").isNotNull()).select("element.*")
-        upsert_by_key(spark, visits_path, new_visits.dropDuplicates(["visit_id"]), VISIT_STORE_SCHEMA,
-                      ["visit_id"], ["run_id"])
-        upsert_by_key(spark, elements_path, new_elements.dropDuplicates(["visit_id", "role", "selector_rank", "dom_pos"]),
-                      ELEMENT_STORE_SCHEMA, ["visit_id", "role", "selector_rank", "dom_pos"], ["run_id"])
+        new_visits = batch.where(F.col("visit").isNotNull()).select("visit.*").dropDuplicates(["visit_id"])
+        new_elements = (
+            batch.where(F.col("element").isNotNull()).select("element.*").dropDuplicates(list(ELEMENT_COPY_KEY))
+        )
+        # Stored and new rows of every run the batch touches (in either table),
+        # merged and frozen once: they replace the stores' partitions and feed
+        # the assembly without a re-read.
         runs = batch.select("run_id").distinct()
-        v = read_table_or_empty(spark, VISIT_STORE_SCHEMA, visits_path).join(runs, "run_id", "left_semi")
-        e = read_table_or_empty(spark, ELEMENT_STORE_SCHEMA, elements_path).join(runs, "run_id", "left_semi")
-        obs = assemble_observations(v, e, addresses, products, platforms)
+        visits, _ = merge_by_key(spark, visits_path, new_visits, VISIT_STORE_SCHEMA, ["visit_id"], ["run_id"], runs)
+        elements, _ = merge_by_key(spark, elements_path, new_elements, ELEMENT_STORE_SCHEMA, list(ELEMENT_COPY_KEY),
+                                   ["run_id"], runs)
+        checkpoint_root(spark)
+        visits = visits.checkpoint(eager=True)
+        elements = elements.checkpoint(eager=True)
+        write_partitions(visits, visits_path, ["run_id"], reads_target=False)
+        write_partitions(elements, elements_path, ["run_id"], reads_target=False)
+        obs = assemble_observations(visits, elements, addresses, products, platforms)
         rows = obs.withColumn("capture_run", F.regexp_extract("snapshot_file", r"^combined_(.*)\.json$", 1))
         write_partitions(rows, out_path, ["capture_run"], reads_target=False)
 

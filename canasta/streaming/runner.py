@@ -47,27 +47,37 @@ def read_table_or_empty(spark: SparkSession, schema: T.StructType, path: str) ->
         return spark.createDataFrame([], schema)
 
 
-def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType, key: list[str],
-                  partitions: list[str]) -> None:
-    """Replace rows of ``path`` by ``key`` with ``rows``, rewriting only the touched partitions.
+def merge_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType, key: list[str],
+                 partitions: list[str], touched: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """Stored rows of the touched partitions, with ``rows`` replacing them by ``key``.
 
-    ``rows`` holds at most one row per key. Old rows of the touched
-    partitions whose key is not updated are kept; the merged partitions are
-    frozen with a reliable checkpoint before they overwrite the old files.
+    ``touched`` lists the partition values to merge (by default those of
+    ``rows``). Returns the merged rows and whether stored rows were read
+    (then they must be frozen before they overwrite the files they came from).
     """
     rows = rows.select(*[f.name for f in schema.fields])
     try:
         stored = spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        write_partitions(rows, path, partitions, reads_target=False)
-        return
+        return rows, False
     old = stored.select(*[f.name for f in schema.fields])
-    touched = rows.select(*partitions).distinct()
+    touched = rows.select(*partitions).distinct() if touched is None else touched.select(*partitions).distinct()
     cond = reduce(lambda a, b: a & b, [old[c].eqNullSafe(touched[c]) for c in partitions])
     old = old.join(touched, cond, "left_semi")
     kcond = reduce(lambda a, b: a & b, [old[c].eqNullSafe(rows[c]) for c in key])
-    kept = old.join(rows, kcond, "left_anti")
-    write_partitions(kept.unionByName(rows), path, partitions, reads_target=True)
+    return old.join(rows, kcond, "left_anti").unionByName(rows), True
+
+
+def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType, key: list[str],
+                  partitions: list[str]) -> None:
+    """Replace rows of ``path`` by ``key`` with ``rows``, rewriting only the touched partitions.
+
+    ``rows`` holds at most one row per key. Old rows of the touched
+    partitions whose key is not updated are kept; the merged partitions are
+    frozen with a reliable checkpoint before they overwrite the old files.
+    """
+    merged, read_stored = merge_by_key(spark, path, rows, schema, key, partitions)
+    write_partitions(merged, path, partitions, reads_target=read_stored)
 
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -104,3 +104,23 @@ def test_capture_stream_equals_batch(spark, staged):
     want = jobs.capture_to_observations(spark, src)
     _same(got, want.select(*got.columns))
     assert got.where(F.col("scrape_status") == "success").count() > 0
+
+
+def test_capture_stream_page_text_before_its_visits(spark, data_root, tmp_path):
+    """Elements landing before their visits still end in the batch result."""
+    src = f"{data_root}/sf0.01"
+    parts, source = tmp_path / "parts", tmp_path / "source"
+    parts.mkdir()
+    source.mkdir()
+    visit_files = _split(src, "visits", str(parts), 2)
+    element_files = _split(src, "elements", str(parts), 2)
+    root = f"{checkpoint_root(spark)}/tests/stream-{uuid.uuid4().hex}"
+    args = (t.addresses(spark, src), t.products(spark, src), t.platforms(spark, src))
+    for f in element_files + visit_files[:1]:
+        shutil.copy(f, source)
+    streams.stream_capture_assembly(spark, str(source), *args, f"{root}/w", f"{root}/c", 1)
+    shutil.copy(visit_files[1], source)
+    streams.stream_capture_assembly(spark, str(source), *args, f"{root}/w", f"{root}/c", 1)
+    got = streams.read_assembled(spark, f"{root}/w")
+    want = jobs.capture_to_observations(spark, src)
+    _same(got, want.select(*got.columns))
