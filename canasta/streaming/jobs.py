@@ -213,11 +213,9 @@ def stream_fee_cut_alerts(spark: SparkSession, source_dir: str, platforms: DataF
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted, _ = store.split_known_platforms(batch, platforms)
-        store.upsert_store(spark, cells_path, accepted)
         touched = accepted.select("run_id", *SERIES_KEY).distinct()
-        parts = touched.select("run_id", "platform").distinct()
-        cells = store.read_store(spark, cells_path).join(parts, ["run_id", "platform"], "left_semi")
-        cells = cells.join(touched, ["run_id", *SERIES_KEY], "left_semi")
+        # The upsert returns the stored rows of the partitions it rewrote.
+        cells = store.upsert_store(spark, cells_path, accepted).join(touched, ["run_id", *SERIES_KEY], "left_semi")
         usable = F.col("restaurant_available") & (F.col("scrape_status") != "error")
         fee = F.when(usable, F.col("delivery_fee"))
         fees = cells.groupBy(*SERIES_KEY, "run_id").agg(
