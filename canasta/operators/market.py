@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from canasta import config
 from canasta.functions import duck
 from canasta.functions.numeric import money_mean, pct, round_ratio
+from canasta.functions.text import promo_category, strip_ws
 from canasta.operators.cells import cell_rows, usable_cells
+from canasta.operators.promotions import promo_case_sql
 from canasta.operators.measures import is_free
 
 COMPARISON_KEY = ("run_id", "address_id", "product_id")
@@ -322,3 +324,63 @@ SELECT platform, product_id, zone_type,
        CASE WHEN b > 0 THEN m * 100.0 / b END AS price_index
 FROM (SELECT *, max(CASE WHEN zone_type = 'high_income' THEN m END) OVER (PARTITION BY platform, product_id) AS b FROM g)
 """
+
+
+def promo_lift_by_category(obs: DataFrame, platforms: DataFrame) -> DataFrame:
+    """What each kind of promotion does to a platform's total cost against its rivals.
+
+    In comparisons on the total (a run, address and product priced by at
+    least two platforms), a cell's index is 100 × its total ÷ the comparison's
+    mean total. Per platform and promotion category: cells showing that
+    category and their mean index, the platform's cells showing no promotion
+    and theirs, and the lift between the two in index points (negative: the
+    promotion makes the platform cheaper than usual against its rivals).
+    """
+    u = usable_cells(obs, platforms).where(F.col("final_price_total").isNotNull())
+    c = _compared(u, "final_price_total")
+    index = F.col("final_price_total").cast("double") * 100.0 / (F.col("_sum").cast("double") / F.col("_n"))
+    shown = F.filter(F.coalesce("discounts_active", F.array().cast("array<string>")),
+                     lambda x: x.isNotNull() & (strip_ws(x) != ""))
+    cats = F.array_distinct(F.transform(shown, lambda x: promo_category(x)))
+    rows = c.select("platform", index.alias("_index"), cats.alias("_cats"))
+    base = rows.where(F.size("_cats") == 0).groupBy("platform").agg(
+        F.count(F.lit(1)).alias("base_rows"), F.avg("_index").alias("base_index")
+    )
+    per_cat = (
+        rows.select("platform", "_index", F.explode("_cats").alias("category"))
+        .groupBy("platform", "category")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("_index").alias("price_index"))
+    )
+    out = per_cat.join(base, "platform", "left")
+    return out.select(
+        "platform",
+        "category",
+        "rows",
+        "price_index",
+        F.coalesce("base_rows", F.lit(0)).cast("long").alias("base_rows"),
+        "base_index",
+        (F.col("price_index") - F.col("base_index")).alias("lift"),
+    )
+
+
+PROMO_LIFT_BY_CATEGORY_SQL = f"""
+WITH {duck.CELL_ROWS},
+c AS (
+  SELECT platform, CAST(final_price_total AS DOUBLE) * 100.0
+           / (CAST(sum(final_price_total) OVER k AS DOUBLE) / count(*) OVER k) AS idx,
+         count(*) OVER k AS n,
+         list_distinct(list_transform(
+           list_filter(discounts_active, lambda x: x IS NOT NULL
+                       AND regexp_replace(x, '^{duck.WS}+|{duck.WS}+$', '', 'g') <> ''),
+           lambda x: {promo_case_sql('lower(x)')})) AS cats
+  FROM usable WHERE final_price_total IS NOT NULL
+  WINDOW k AS (PARTITION BY run_id, address_id, product_id)
+),
+r AS (SELECT * FROM c WHERE n >= 2),
+b AS (SELECT platform, count(*) AS base_rows, avg(idx) AS base_index FROM r WHERE len(cats) = 0 GROUP BY platform),
+p AS (SELECT platform, category, count(*) AS rows, avg(idx) AS price_index
+      FROM (SELECT platform, idx, unnest(cats) AS category FROM r) GROUP BY 1, 2)
+SELECT p.platform, p.category, p.rows, p.price_index, coalesce(b.base_rows, 0) AS base_rows, b.base_index,
+       p.price_index - b.base_index AS lift
+FROM p LEFT JOIN b ON p.platform = b.platform
+"""

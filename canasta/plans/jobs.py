@@ -434,3 +434,7 @@ def store_availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_price_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.zone_price_gradient(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def promo_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.promo_lift_by_category(t.observations(spark, data_dir), t.platforms(spark, data_dir))
