@@ -438,3 +438,7 @@ def zone_price_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.promo_lift_by_category(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def promo_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.promo_persistence(t.observations(spark, data_dir), t.platforms(spark, data_dir))

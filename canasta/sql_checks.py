@@ -81,6 +81,7 @@ REFERENCE_SQL = {
     "store_availability_trend": history.STORE_AVAILABILITY_TREND_SQL,
     "zone_price_gradient": market.ZONE_PRICE_GRADIENT_SQL,
     "promo_lift_by_category": market.PROMO_LIFT_BY_CATEGORY_SQL,
+    "promo_persistence": history.PROMO_PERSISTENCE_SQL,
     # Streams end equal to their batch jobs, so they share the batch statements.
     "stream_snapshot_ingest": store.INGEST_SNAPSHOTS_SQL,
     "stream_current_price_board": store.CURRENT_PRICE_BOARD_SQL,
