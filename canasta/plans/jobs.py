@@ -442,3 +442,7 @@ def promo_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.promo_persistence(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def fee_cut_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.fee_cut_followers(t.observations(spark, data_dir), t.platforms(spark, data_dir))

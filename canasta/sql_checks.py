@@ -82,6 +82,7 @@ REFERENCE_SQL = {
     "zone_price_gradient": market.ZONE_PRICE_GRADIENT_SQL,
     "promo_lift_by_category": market.PROMO_LIFT_BY_CATEGORY_SQL,
     "promo_persistence": history.PROMO_PERSISTENCE_SQL,
+    "fee_cut_followers": history.FEE_CUT_FOLLOWERS_SQL,
     # Streams end equal to their batch jobs, so they share the batch statements.
     "stream_snapshot_ingest": store.INGEST_SNAPSHOTS_SQL,
     "stream_current_price_board": store.CURRENT_PRICE_BOARD_SQL,
