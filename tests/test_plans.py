@@ -18,6 +18,7 @@ BATCH_JOBS = [
     "run_summary", "check_completeness", "cheapest_platform_by_cell", "chain_markup", "price_changes",
     "weekly_price_trend", "snapshot_diff", "first_matching_source", "extract_fees", "match_products",
     "capture_health_by_run", "capture_to_observations", "approx_price_quantiles", "fee_cut_forecast",
+    "promo_persistence", "fee_cut_followers", "promo_lift_by_category", "zone_price_gradient", "capture_selector_drift",
 ]
 
 
@@ -54,6 +55,7 @@ OPERATORS = [
     lambda o, p: market.cheapest_platform_by_cell(o, p),
     lambda o, p: market.scorecard_rollup(o),
     lambda o, p: snapshots.snapshot_diff(o),
+    lambda o, p: history.promo_persistence(o, p),
 ]
 
 
