@@ -101,13 +101,18 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span ``raw[start:end]``, the same wherever the span stands."""
+    power, inverse = _powers(max(22, int(len(raw) + 1).bit_length()))
+    total = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[raw] * power[: len(raw)], out=total[1:])
+    return mix64((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word in order, and for each text the index of its first word."""
     starts, ends, first = word_bounds(raw, offsets)
-    power, inverse = _powers(max(22, int(len(raw)).bit_length()))
-    total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[raw] * power[: len(raw)], out=total[1:])
-    return mix64((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), first
+    return span_hashes(raw, starts, ends), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,10 +134,10 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
 
 
 def table_rows(table: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
-    """A counting table as rows (block, counts), to be added up by ``summed_table``."""
-    for i, part in enumerate(np.split(table.astype(np.int64), blocks)):
+    """One task's counting table as rows (block, counts), to be added up by ``summed_table``."""
+    for i, part in enumerate(np.split(table, blocks)):
         if part.any():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": [part.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": [part.astype(np.uint32).tobytes()]})
 
 
 def summed_table(rows: DataFrame, size: int, blocks: int) -> np.ndarray:
@@ -146,8 +151,8 @@ def summed_table(rows: DataFrame, size: int, blocks: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(counts.as_buffer(), dtype=np.int64)
-                sums[block] = sums[block] + part if block in sums else part.copy()
+                part = np.frombuffer(counts.as_buffer(), dtype=np.uint32)
+                sums[block] = sums[block] + part if block in sums else part.astype(np.int64)
         for block, part in sums.items():
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [part.tobytes()]})
 
