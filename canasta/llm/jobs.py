@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canasta.llm import byte_bpe, decontaminate, exact_dedup, ngram_join, toxicity
+from canasta.llm import byte_bpe, decontaminate, exact_dedup, licences, lm_scoring, ngram_join, secret_scan, token_counts, toxicity, warc
 from canasta.llm.batches import crc_remainder
+from canasta.session import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,45 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity(documents, model).select(
         "doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: counts by kind and every span, from a fresh ledger."""
+    found = secret_scan.scan(_table(spark, data_dir, "documents"), f"{new_work_dir(spark, 'secrets')}/ledger")
+    base = ("assign", "access", "hex")
+    spans = lambda kinds: F.concat_ws(
+        ",", F.transform(F.filter("findings", kinds), lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+    )
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, base),
+        F.sha2(spans(lambda f: f["kind"].isin(*base)), 256).alias("base_sha256"),
+        spans(lambda f: F.lit(True)).alias("spans"),
+    )
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives and read back, with equal payloads stored once."""
+    archives = warc.write_archives(
+        _table(spark, data_dir, "pages"), new_work_dir(spark, "web-archives"), date="2026-01-01T00:00:00Z"
+    )
+    return warc.read_archives(archives).drop("url", "html")
+
+
+def piece_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of all documents under the 32k piece vocabulary, and which exceed 4096."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as model:
+        return token_counts.token_counts(_table(spark, data_dir, "documents"), model.read())
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of all documents, by models that learn from all but the held-out seventh."""
+    documents = _table(spark, data_dir, "documents")
+    scores = lm_scoring.score_texts(documents, documents.where(crc_remainder("doc_id", 7) != 2))
+    return scores.select("doc_id", (crc_remainder("doc_id", 7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in all documents, with its family."""
+    documents = _table(spark, data_dir, "documents")
+    return licences.licence_notices(documents, licences.train(documents))
