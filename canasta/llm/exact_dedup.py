@@ -79,7 +79,7 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .sortWithinPartitions("bucket", "key")
         .write.parquet(f"{work}/index")
     )
-    repeated = spark.read.parquet(f"{work}/index").where("copies > 1").select("key")
+    repeated = spark.read.parquet(f"{work}/index").where("copies > 1").select("key").hint("merge")
 
     # Partial aggregation meets equal texts in each task first, so a large group moves as one row per task.
     chains = (

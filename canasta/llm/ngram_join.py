@@ -180,7 +180,7 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int, class
     spark = docs.sparkSession
     pairs.write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().hint("merge")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = [c << _CLASS_BIT for c in FRAGMENT_CLASSES[1:]]
