@@ -162,6 +162,26 @@ def summed_table(rows: DataFrame, size: int, blocks: int) -> np.ndarray:
     return table
 
 
+def bit_table(values: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of 2^``bits`` bits: for every long in the one column of ``values``, the bit its low bits name is set."""
+    slot = F.col(values.columns[0]).bitwiseAND((1 << bits) - 1)
+    words = (
+        values.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr("1L").alias("one"), slot.bitwiseAND(63).cast("int").alias("bit"))
+        .groupBy("at")
+        .agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("word"))
+        .toArrow()
+    )
+    table = np.zeros(1 << (bits - 6), dtype=np.uint64)
+    table[words.column("at").to_numpy()] = words.column("word").to_numpy().view(np.uint64)
+    return table
+
+
+def in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value's bit is set: true for all values the table was made from, and for few others."""
+    slot = values.astype(np.uint64) & np.uint64(64 * len(table) - 1)
+    return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
 def crc_remainder(column: str, divisor: int) -> Column:
     """Remainder of the CRC-32 of a column's decimal text: a split of rows that never changes."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

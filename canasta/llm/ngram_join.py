@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canasta.llm.batches import map_batches, mix64, shingle_hashes, summed_table, table_rows, text_slices, word_hashes
+from canasta.llm.batches import bit_table, in_table, map_batches, mix64, shingle_hashes, summed_table, table_rows, text_slices, word_hashes
 from canasta.llm.components import connected_components
 from canasta.session import new_work_dir
 
@@ -36,6 +36,10 @@ FREQUENCY_SLOTS = 1 << 20
 _BLOCKS = 64
 # The order key of an n-gram: its frequency class above this bit, its hash below.
 _CLASS_BIT = 58
+# Bits of the maps that tell tasks which n-grams are shared and which documents are compared. A map
+# that fills up lets needless rows through, which the joins drop.
+SHARED_BITS = 26
+WANTED_BITS = 24
 # First frequency classes of the fragments of the global order.
 FRAGMENT_CLASSES = (0, 6, 9, 12)
 
@@ -67,15 +71,17 @@ def near_duplicates(
         .write.parquet(f"{work}/classes")
     )
     representatives = spark.read.parquet(f"{work}/classes")
-    entries = representatives.select("doc_id", "n_shingles", F.posexplode("prefix").alias("pos", "gram"))
+    repeated = representatives.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    _shared_entries(representatives, spark.sparkContext.broadcast(bit_table(repeated.select("gram"), SHARED_BITS))).write.parquet(f"{work}/entries")
+    entries = spark.read.parquet(f"{work}/entries")
     leaders = (
         entries.groupBy("gram")
         .agg(F.min(F.struct("pos", "n_shingles", "doc_id")).alias("lead"), F.count("*").alias("members"))
         .where("members > 1")
         .select("gram", "lead")
     )
-    leaders.write.parquet(f"{work}/leaders")
-    shared = entries.join(spark.read.parquet(f"{work}/leaders"), "gram")
+    entries.join(leaders.hint("merge"), "gram").write.parquet(f"{work}/shared")
+    shared = spark.read.parquet(f"{work}/shared")
 
     first_pairs = (
         shared.where(F.col("doc_id") != F.col("lead.doc_id"))
@@ -164,6 +170,26 @@ def _prefixes(docs: DataFrame, size: int, min_percent: int, classes) -> DataFram
     return map_batches(docs, build, "doc_id long, n_shingles long, set_id long, prefix array<long>")
 
 
+def _shared_entries(representatives: DataFrame, shared) -> DataFrame:
+    """(doc_id, n_shingles, pos, gram) for the prefix n-grams that other documents may have too."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, n, prefix = batch.columns
+            size = prefix.value_lengths().to_numpy()
+            gram = prefix.flatten().to_numpy()
+            row = np.repeat(np.arange(len(size)), size)
+            pos = np.arange(len(gram)) - np.repeat(np.cumsum(size) - size, size)
+            keep = in_table(shared.value, gram)
+            at = pa.array(row[keep])
+            yield pa.RecordBatch.from_arrays(
+                [doc_id.take(at), n.take(at), pa.array(pos[keep]), pa.array(gram[keep])], names=["doc_id", "n_shingles", "pos", "gram"]
+            )
+
+    rows = representatives.select("doc_id", "n_shingles", "prefix")
+    return map_batches(rows, pick, "doc_id long, n_shingles long, pos long, gram long")
+
+
 def _set_batch(rows: list[tuple]) -> pa.RecordBatch:
     ids, n, sets, prefixes = zip(*rows)
     lists = pa.ListArray.from_arrays(
@@ -175,16 +201,21 @@ def _set_batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
+def _in_pairs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(in_table(wanted, batch.column("doc_id").to_numpy())))
+
+
 def _links(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int, classes, work: str) -> DataFrame:
     """Those of ``pairs`` (a, b) that are similar enough: overlaps are counted fragment by fragment and summed."""
     spark = docs.sparkSession
     pairs.write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().hint("merge")
+    wanted = spark.sparkContext.broadcast(bit_table(pairs.select("a").union(pairs.select("b")), WANTED_BITS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = [c << _CLASS_BIT for c in FRAGMENT_CLASSES[1:]]
-        for doc_id, keys in _ordered_sets(batches, size, classes.value):
+        for doc_id, keys in _ordered_sets(_in_pairs(batches, wanted.value), size, classes.value):
             parts = np.split(keys, np.searchsorted(keys, bounds))
             full = [i for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_pydict({
@@ -194,8 +225,9 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int, class
                 "grams": pa.array([parts[i] for i in full], pa.list_(pa.int64())),
             })
 
-    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    map_batches(texts, cut, "doc_id long, n long, fragment int, grams array<long>").write.parquet(f"{work}/segments")
+    map_batches(docs.where("doc_id is not null"), cut, "doc_id long, n long, fragment int, grams array<long>").write.parquet(
+        f"{work}/segments"
+    )
     segments = spark.read.parquet(f"{work}/segments")
     side = lambda name: segments.select(
         F.col("doc_id").alias(name), "fragment", F.col("n").alias(f"n_{name}"), F.col("grams").alias(f"grams_{name}")
@@ -203,7 +235,8 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int, class
     return (
         pairs.join(side("a"), "a")
         .join(side("b"), ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
+        .select("a", "b", "fragment", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
+        .distinct()  # documents can be repeated
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.sum("part").alias("overlap"))
         .where(F.expr(f"100 * overlap >= {min_percent} * (n_a + n_b - overlap)"))
