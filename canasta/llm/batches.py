@@ -182,6 +182,32 @@ def in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
+def without_ids(documents: DataFrame, dropped: DataFrame, bits: int = 24) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is not in ``dropped`` (doc_id); rows without id stay.
+
+    A bitmap of the dropped ids clears most rows at once, so only the few others
+    take their texts through a shuffle to be compared exactly.
+    """
+    table = documents.sparkSession.sparkContext.broadcast(bit_table(dropped.select(F.col("doc_id").cast("long")), bits))
+
+    def part(suspect: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = pc.fill_null(batch.column("doc_id"), -1).to_numpy()
+                yield batch.filter(pa.array(in_table(table.value, ids) == suspect))
+
+        return map_batches(documents, run, documents.schema)
+
+    return part(False).unionByName(part(True).join(dropped.hint("merge"), "doc_id", "left_anti").select(documents.columns))
+
+
+def remove_folder(rows: DataFrame, path: str) -> None:
+    """Delete an intermediate result that this run wrote and no longer reads."""
+    spark = rows.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def crc_remainder(column: str, divisor: int) -> Column:
     """Remainder of the CRC-32 of a column's decimal text: a split of rows that never changes."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canasta.llm.batches import bit_table, in_table, map_batches, mix64, shingle_hashes, summed_table, table_rows, text_slices, word_hashes
+from canasta.llm.batches import bit_table, in_table, map_batches, mix64, remove_folder, shingle_hashes, summed_table, table_rows, text_slices, word_hashes
 from canasta.llm.components import connected_components
 from canasta.session import new_work_dir
 
@@ -232,7 +232,7 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int, class
     side = lambda name: segments.select(
         F.col("doc_id").alias(name), "fragment", F.col("n").alias(f"n_{name}"), F.col("grams").alias(f"grams_{name}")
     )
-    return (
+    (
         pairs.join(side("a"), "a")
         .join(side("b"), ["b", "fragment"])
         .select("a", "b", "fragment", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
@@ -241,4 +241,7 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int, class
         .agg(F.sum("part").alias("overlap"))
         .where(F.expr(f"100 * overlap >= {min_percent} * (n_a + n_b - overlap)"))
         .select("a", "b")
+        .write.parquet(f"{work}/links")
     )
+    remove_folder(docs, f"{work}/segments")
+    return spark.read.parquet(f"{work}/links")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canasta.llm import byte_bpe, decontaminate, exact_dedup, ngram_join, toxicity
-from canasta.llm.batches import crc_remainder
+from canasta.llm.batches import crc_remainder, without_ids
 from canasta.llm.jobs import tokenizer_file
 from canasta.session import new_work_dir
 
@@ -30,8 +30,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by four fifths shared five-word shingles, the document with the smallest id. Rows without id stay."""
     groups = ngram_join.near_duplicates(docs, shingle_words=5, min_percent=80)
-    dropped = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    groups.where("component_id <> doc_id").select("doc_id").write.parquet(dropped := new_work_dir(spark, "near-copies"))
+    return without_ids(docs, spark.read.parquet(dropped))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
