@@ -61,8 +61,5 @@ MIN_PRODUCTS = 3
 # A stored row is late when its time is this long after its run started.
 LATE_AFTER_MINUTES = 120
 
-# Structured-streaming allowance for rows arriving after newer ones.
-LATE_ROW_WATERMARK = "48 hours"
-
 # How many promotions one store page keeps.
 MAX_PROMOTIONS = 5

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 # 'combined_2026-03-04_10-30.json' and 'veloz_2026-03-04_10-30.json' both
 # belong to run '2026-03-04_10-30'.
 RUN_ID_PATTERN = r"^[^_]*_(.*?)\.json"
-RUN_TIME_FORMAT = "yyyy-MM-dd_HH-mm"
 COMBINED_PREFIX = "combined_"
 
 
@@ -33,7 +32,9 @@ def run_start(run: Column | str = "run_id") -> Column:
     saving shift can touch it.
     """
     r = _col(run)
-    return F.to_timestamp_ntz(F.when(r.rlike(RUN_ID_SHAPE), r), F.lit(RUN_TIME_FORMAT))
+    day, time = F.substring(r, 1, 10), F.translate(F.substring(r, 12, 5), "-", ":")
+    # The cast gives NULL for a date that does not exist, such as 30 February.
+    return F.when(r.rlike(RUN_ID_SHAPE), F.concat_ws(" ", day, time)).try_cast("timestamp_ntz")
 
 
 def is_combined(snapshot_file: Column | str = "snapshot_file") -> Column:

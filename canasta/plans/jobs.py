@@ -395,8 +395,7 @@ def stream_fee_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.stream_fee_cut_alerts(
         spark, data_dir, t.platforms(spark, data_dir), f"{root}/state", f"{root}/alerts", f"{root}/checkpoint"
     )
-    alerts = streams.read_table_or_empty(spark, streams.ALERT_SCHEMA, f"{root}/alerts")
-    return alerts.select(*[f.name for f in streams.ALERT_SCHEMA.fields])
+    return streams.read_alerts(spark, f"{root}/alerts")
 
 
 def stream_capture_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from canasta.plans import jobs
+from canasta.session import RECOMMENDED_CONF
 
 
 def job_names() -> list[str]:
@@ -37,7 +38,10 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not (args.data_dir and args.out_dir):
         parser.error("give DATA_DIR and OUT_DIR")
-    spark = SparkSession.builder.appName(f"canasta-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"canasta-{args.job}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     getattr(jobs, args.job)(spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
 
 

@@ -8,7 +8,11 @@ A missing table fails the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(12, 2)
@@ -147,3 +151,27 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "elements")
+
+
+def read_if_exists(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_json_files(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """Records of files that hold one JSON array each or one record a line (JSON Lines), in any mix.
+
+    Only an array has a line that starts with a bracket.
+    """
+    lines = SparkSession.active().read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.ltrim("value").alias("line"))
+    files = lines.groupBy("path").agg(F.max(F.col("line").startswith("[")).alias("array")).collect()
+    parts = []
+    for array in (True, False):
+        if chosen := [row.path for row in files if row.array == array]:
+            parts.append(reader.option("multiLine", array).json(chosen))
+    return reduce(DataFrame.unionByName, parts) if parts else reader.json(paths)

@@ -234,12 +234,22 @@ def stream_fee_cut_alerts(spark: SparkSession, source_dir: str, platforms: DataF
         kept = old.join(series_keys.select("platform").distinct(), "platform", "left_semi").join(
             series_keys, SERIES_KEY, "left_anti"
         )
-        write_partitions(kept.unionByName(fresh), alerts_path, ["platform"], reads_target=True)
+        # A row without address marks each touched platform, so that a partition whose last alert
+        # was withdrawn is still replaced. ``read_alerts`` leaves these rows out.
+        marks = series_keys.select("platform").distinct()
+        alerts = kept.where("address_id is not null").unionByName(fresh).unionByName(marks, allowMissingColumns=True)
+        write_partitions(alerts, alerts_path, ["platform"], reads_target=True)
 
     stream = table_stream(spark, source_dir, "observations", max_files_per_trigger)
     run_until_caught_up(start_foreach_batch(stream, handle, checkpoint))
 
 
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts that hold after the last batch."""
+    alerts = read_table_or_empty(spark, ALERT_SCHEMA, alerts_path).where("address_id is not null")
+    return alerts.select(*[f.name for f in ALERT_SCHEMA.fields])
+
+
 # --- capture assembly ------------------------------------------------------------------------
 
 CAPTURE_ENVELOPE = T.StructType(

@@ -15,21 +15,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from canasta.sources.store import write_partitions
-from canasta.sources.tables import SCHEMAS
+from canasta.sources.tables import SCHEMAS, read_if_exists
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>*.parquet``) landing in ``source_dir``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` as it lands in ``source_dir``: ``<name>*.parquet``, each a file or a folder of part files.
+
+    At least one must be there when the stream starts; otherwise Spark raises that the path is not found.
+    """
+    path = f"{source_dir}/{name}*.parquet"
+    spark.read.schema(SCHEMAS[name]).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
@@ -41,10 +45,8 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def read_table_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = read_if_exists(spark, schema, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def merge_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType, key: list[str],
@@ -56,9 +58,8 @@ def merge_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.Stru
     (then they must be frozen before they overwrite the files they came from).
     """
     rows = rows.select(*[f.name for f in schema.fields])
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    stored = read_if_exists(spark, schema, path)
+    if stored is None:
         return rows, False
     old = stored.select(*[f.name for f in schema.fields])
     touched = rows.select(*partitions).distinct() if touched is None else touched.select(*partitions).distinct()

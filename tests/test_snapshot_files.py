@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import json
 import os
 import uuid
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from canasta.operators.measures import segment
 from canasta.session import checkpoint_root
+from canasta.functions.snapshots import run_start
 from canasta.sources import snapshots
 from canasta.sources import tables as t
 
@@ -21,9 +24,41 @@ def test_combined_export_round_trip(spark, data_root):
     paths = snapshots.write_snapshot_exports(obs, out)
     back = spark.read.schema(obs.schema).options(**snapshots.TIME_FORMAT).json(paths["combined"]).select(*obs.columns)
     assert back.exceptAll(obs).count() == 0 and obs.exceptAll(back).count() == 0
-    csv = spark.read.option("header", True).option("multiLine", True).csv(paths["csv"])
-    assert csv.count() == obs.count()
-    assert set(csv.columns) == set(snapshots.EXPORT_COLUMNS + ["discounts_json"])
+    # Another reader than the writer: the standard library's.
+    rows = []
+    for file in glob.glob(paths["csv"].removeprefix("file:") + "/run=*/*.csv"):
+        with open(file, newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    assert len(rows) == obs.count()
+    assert set(rows[0]) == set(snapshots.EXPORT_COLUMNS + ["discounts_json"])
+    assert all(isinstance(json.loads(row["discounts_json"]), list) for row in rows)
+    written = snapshots.read_snapshot_files(spark, [p for p in glob.glob(paths["combined"].removeprefix("file:") + "/run_id=*/*.json")])
+    assert written.count() == obs.count()
+
+
+def test_files_are_read_in_either_form_and_excluded_by_path(spark, tmp_path):
+    """Made-up rows: an array, JSON Lines, times without fractions, and a broken file with the name of a good one."""
+    row = {"platform": "veloz", "timestamp": "2026-03-04T10:45:00", "discounts_active": ["a"], "price_product": 1.5}
+    for folder in ("good", "broken"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "good" / "veloz_2026-03-04_10-30.json").write_text("\n".join(json.dumps(dict(row, product_id=f"p{i}")) for i in range(30)))
+    (tmp_path / "good" / "combined_2026-03-04_10-30.json").write_text(json.dumps([row, dict(row, timestamp="2026-03-04T10:45:00.250000")], indent=2))
+    (tmp_path / "broken" / "veloz_2026-03-04_10-30.json").write_text('{"platform": "veloz", "timest')
+    read = snapshots.read_snapshot_files(spark, [str(p) for p in tmp_path.glob("*/*.json")])
+    assert read.count() == 32 and read.where("timestamp is null").count() == 0
+
+
+def test_newest_snapshot_is_filtered_in_the_scan(spark, data_root):
+    obs = t.observations(spark, f"{data_root}/sf0.01")
+    newest = snapshots.newest_combined(obs, 1)[0]
+    for frame in (snapshots.latest_snapshot(obs), snapshots.snapshot_diff(obs)):
+        pushed = frame._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
+        assert newest in pushed.split("ReadSchema")[0]
+
+
+def test_run_start_of_a_date_that_does_not_exist(spark):
+    runs = spark.createDataFrame([("2026-02-30_10-00",), ("2026-03-04_10-30",), (None,), ("x",)], "run_id string")
+    assert [str(r[0]) for r in runs.select(run_start()).collect()] == ["None", "2026-03-04 10:30:00", "None", "None"]
 
 
 def test_reading_files_skips_broken_ones_and_picks_newest(spark, tmp_path):

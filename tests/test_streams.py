@@ -7,6 +7,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from canasta.operators import history, metrics
@@ -15,6 +16,7 @@ from canasta.session import checkpoint_root
 from canasta.sources import store
 from canasta.sources import tables as t
 from canasta.streaming import jobs as streams
+from canasta.streaming.runner import table_stream
 
 
 def _split(src: str, name: str, out_dir: str, parts: int) -> list[str]:
@@ -89,11 +91,51 @@ def test_fee_cut_alert_stream_equals_batch(spark, staged):
     streams.stream_fee_cut_alerts(spark, source, platforms, f"{root}/state", f"{root}/a", f"{root}/c", 1)
     land_rest()
     streams.stream_fee_cut_alerts(spark, source, platforms, f"{root}/state", f"{root}/a", f"{root}/c", 1)
-    got = streams.read_table_or_empty(spark, streams.ALERT_SCHEMA, f"{root}/a")
+    got = streams.read_alerts(spark, f"{root}/a")
     want = history.fee_cut_alerts(t.observations(spark, src), platforms)
     _same(got.select(*want.columns), want)
 
 
+def test_late_row_withdraws_the_only_alert(spark, data_root, tmp_path):
+    """Made-up fees: a cut from 30 to 20 disappears when a late copy corrects the first fee to 20."""
+    src = f"{data_root}/sf0.01"
+    platforms = t.platforms(spark, src)
+    one = t.observations(spark, src).where("platform = 'veloz' and scrape_status = 'success'").limit(1)
+
+    def land(run: str, at: str, fee: int) -> None:
+        one.withColumns({
+            "snapshot_file": F.lit(f"combined_{run}.json"), "timestamp": F.lit(at).cast("timestamp_ntz"),
+            "delivery_fee": F.lit(fee).cast("decimal(12,2)"), "restaurant_available": F.lit(True),
+        }).write.parquet(f"{tmp_path}/source/observations-{at[:13]}.parquet")
+
+    def alerts() -> int:
+        args = [f"{tmp_path}/{name}" for name in ("state", "alerts", "checkpoint")]
+        streams.stream_fee_cut_alerts(spark, f"{tmp_path}/source", platforms, *args)
+        return streams.read_alerts(spark, args[1]).count()
+
+    land("2026-03-04_10-30", "2026-03-04 10:45:00", 30)
+    land("2026-03-05_10-30", "2026-03-05 10:45:00", 20)
+    assert alerts() == 1
+    land("2026-03-04_10-30", "2026-03-04 19:45:00", 20)
+    assert alerts() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    src = f"{data_root}/sf0.01"
+    for name in ("observations", "visits", "elements"):
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("platforms", "products", "addresses"):
+        shutil.copy(f"{src}/{name}.parquet", tmp_path)
+    for name in ("snapshot_ingest", "platform_kpis", "status_monitor", "current_price_board", "fee_cut_alerts", "capture_assembly"):
+        job = getattr(jobs, f"stream_{name}")
+        _same(job(spark, str(tmp_path)), job(spark, src))
+
+
+def test_missing_stream_source_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        table_stream(spark, str(tmp_path), "observations")
+
+
 def test_capture_stream_equals_batch(spark, staged):
     source, root, land_rest, src = staged
     args = (t.addresses(spark, src), t.products(spark, src), t.platforms(spark, src))
