@@ -40,6 +40,9 @@ _CLASS_BIT = 58
 # that fills up lets needless rows through, which the joins drop.
 SHARED_BITS = 26
 WANTED_BITS = 24
+# Parts of the hash space whose n-grams are counted for each set. Two sets share at most the smaller
+# count of each part, which rules out most pairs before any set is sent to another.
+SPREAD_PARTS = 128
 # First frequency classes of the fragments of the global order.
 FRAGMENT_CLASSES = (0, 6, 9, 12)
 
@@ -66,7 +69,7 @@ def near_duplicates(
     (
         sets.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "prefix")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "n_shingles", "prefix", "spread")).alias("first"))
         .select("set_id", "first.*")
         .write.parquet(f"{work}/classes")
     )
@@ -90,7 +93,7 @@ def near_duplicates(
         .agg(F.min(F.struct(F.col("pos") + F.col("lead.pos"), F.col("lead.doc_id").alias("b"))).alias("best"))
         .select("a", "best.b")
     )
-    links = _links(docs, first_pairs, shingle_words, min_percent, classes, f"{work}/first")
+    links = _links(docs, _possible(first_pairs, representatives, min_percent), shingle_words, min_percent, classes, f"{work}/first")
     found = connected_components(links)
 
     grouped = (
@@ -110,7 +113,7 @@ def near_duplicates(
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
-    more = _links(docs, rest, shingle_words, min_percent, classes, f"{work}/rest")
+    more = _links(docs, _possible(rest, representatives, min_percent), shingle_words, min_percent, classes, f"{work}/rest")
     components = connected_components(links.unionByName(more))
     members = (
         representatives.select("set_id", F.col("doc_id").alias("node"))
@@ -130,6 +133,19 @@ def _may_link(n_x: str, pos_x: str, n_y: str, pos_y: str, min_percent: int) -> C
     return 100 * most >= min_percent * (F.col(n_x) + F.col(n_y) - most)
 
 
+def _possible(pairs: DataFrame, representatives: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs (a, b) that can still be similar enough by how their n-grams spread over the hash space."""
+    side = lambda name: representatives.select(
+        F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("spread").alias(f"spread_{name}")
+    ).hint("merge")
+    most = F.aggregate(F.zip_with("spread_a", "spread_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b").withColumn("most", most)
+        .where(100 * F.col("most") >= min_percent * (F.col("n_a") + F.col("n_b") - F.col("most")))
+        .select("a", "b")
+    )
+
+
 def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
     """For each slot of the frequency table, the logarithm of its n-gram count in the whole corpus."""
 
@@ -160,14 +176,15 @@ def _prefixes(docs: DataFrame, size: int, min_percent: int, classes) -> DataFram
         for doc_id, keys in _ordered_sets(batches, size, classes.value):
             n = len(keys)
             set_id = int(mix64(keys.astype(np.uint64)).sum(dtype=np.uint64).astype(np.int64)) if n else 0
-            rows.append((doc_id, n, set_id, keys[: n - -(-min_percent * n // 100) + 1]))
+            spread = np.bincount(keys & (SPREAD_PARTS - 1), minlength=SPREAD_PARTS)
+            rows.append((doc_id, n, set_id, keys[: n - -(-min_percent * n // 100) + 1], spread))
             if len(rows) == 1000:
                 yield _set_batch(rows)
                 rows = []
         if rows:
             yield _set_batch(rows)
 
-    return map_batches(docs, build, "doc_id long, n_shingles long, set_id long, prefix array<long>")
+    return map_batches(docs, build, "doc_id long, n_shingles long, set_id long, prefix array<long>, spread array<int>")
 
 
 def _shared_entries(representatives: DataFrame, shared) -> DataFrame:
@@ -191,13 +208,14 @@ def _shared_entries(representatives: DataFrame, shared) -> DataFrame:
 
 
 def _set_batch(rows: list[tuple]) -> pa.RecordBatch:
-    ids, n, sets, prefixes = zip(*rows)
+    ids, n, sets, prefixes, spreads = zip(*rows)
+    parts = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * SPREAD_PARTS, pa.int32()), pa.array(np.concatenate(spreads), pa.int32()))
     lists = pa.ListArray.from_arrays(
         pa.array(np.cumsum([0, *map(len, prefixes)]), pa.int32()), pa.array(np.concatenate(prefixes), pa.int64())
     )
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), lists],
-        names=["doc_id", "n_shingles", "set_id", "prefix"],
+        [pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), lists, parts],
+        names=["doc_id", "n_shingles", "set_id", "prefix", "spread"],
     )
 
 
