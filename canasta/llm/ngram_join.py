@@ -114,7 +114,7 @@ def near_duplicates(
         .distinct()
     )
     more = _links(docs, _possible(rest, representatives, min_percent), shingle_words, min_percent, classes, f"{work}/rest")
-    components = connected_components(links.unionByName(more))
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     members = (
         representatives.select("set_id", F.col("doc_id").alias("node"))
         .join(components, "node", "left")
