@@ -22,7 +22,9 @@ from pyspark.sql.types import StructType
 
 import canasta
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# Text whose spans are hashed at once. The work tables take about 40 bytes for each byte of it.
+HASH_BITS = 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -102,11 +104,20 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -
 
 
 def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span ``raw[start:end]``, the same wherever the span stands."""
-    power, inverse = _powers(max(22, int(len(raw) + 1).bit_length()))
-    total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[raw] * power[: len(raw)], out=total[1:])
-    return mix64((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """A hash of each span ``raw[start:end]``, the same wherever the span stands. Starts and ends must be in order."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        base = starts[at]
+        reach = max((1 << HASH_BITS) - 1, 2 * int(ends[at] - base))
+        to = int(np.searchsorted(ends, base + reach, side="right"))
+        block, begin, end = raw[base : ends[to - 1]], starts[at:to] - base, ends[at:to] - base
+        power, inverse = _powers(max(HASH_BITS, int(len(block) + 1).bit_length()))
+        total = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE[block] * power[: len(block)], out=total[1:])
+        hashes[at:to] = mix64((total[end] - total[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+        at = to
+    return hashes
 
 
 def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
