@@ -32,6 +32,8 @@ SAMPLE_CHARS = 8192
 # An archive is closed once it holds this much.
 ARCHIVE_BYTES = 256 << 20
 _READ_BYTES = 1 << 20
+# Archives are read one to a task, or several if there are more than this.
+READ_TASKS = 20_000
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -188,5 +190,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             "html": pa.array([None if payload is None else payload.decode()], pa.string()),
                         })
 
-    # One archive per task.
-    return map_batches(archives.select("path").repartition("path"), run, READ)
+    # A stated number of partitions is kept, whereas Spark would merge partitions as small as a few paths into one task.
+    tasks = min(max(archives.count(), 1), READ_TASKS)
+    return map_batches(archives.select("path").repartition(tasks), run, READ)
