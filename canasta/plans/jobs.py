@@ -179,6 +179,13 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.export_rows(obs)
 
 
+def exported_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs of the newest snapshot, computed from exported files alone."""
+    folder = new_work_dir(spark, "export")
+    snapshots.write_snapshot_exports(t.observations(spark, data_dir), folder)
+    return report.snapshot_report(snapshots.read_combined_export(spark, folder))
+
+
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all stored rows into a new keyed snapshot store and return the store."""
     root = new_work_dir(spark, "snapshot-store")

@@ -2,9 +2,10 @@
 
 ``snapshot_report`` picks the newest stored snapshot and derives the KPI
 table, the seven chart tables, the five insights and the dataset statistics
-from it; ``notebook_report`` runs the analysis notebook's tables over all
-observations. The chosen rows are persisted once and reused by every table,
-and each table is written as its own small Parquet output.
+from it; these rows are persisted once and reused by every table.
+``notebook_report`` runs the analysis notebook's tables over all observations,
+each with a scan of only the columns it needs. Each table is written as its own
+small Parquet output.
 """
 
 from __future__ import annotations
@@ -67,6 +68,5 @@ def notebook_report(obs: DataFrame, platforms: DataFrame, addresses: DataFrame,
                     out_dir: str | None = None) -> DataFrame:
     """The notebook's executive summary; with ``out_dir`` its other tables are written too."""
     if out_dir is not None:
-        obs = obs.persist(StorageLevel.MEMORY_AND_DISK)
         _write_tables(notebook_tables(obs, platforms, addresses, products), out_dir)
     return metrics.executive_summary(obs, platforms)

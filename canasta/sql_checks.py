@@ -44,6 +44,7 @@ REFERENCE_SQL = {
     "snapshot_diff": snapshots.SNAPSHOT_DIFF_SQL,
     "snapshot_export": snapshots.SNAPSHOT_EXPORT_SQL,
     "snapshot_report": metrics.SNAPSHOT_KPIS_SQL,
+    "exported_snapshot_report": metrics.SNAPSHOT_KPIS_SQL,
     "ingest_snapshots": store.INGEST_SNAPSHOTS_SQL,
     "current_price_board": store.CURRENT_PRICE_BOARD_SQL,
     "run_kpi_deltas": history.RUN_KPI_DELTAS_SQL,

@@ -22,7 +22,7 @@ def test_combined_export_round_trip(spark, data_root):
     obs = t.observations(spark, f"{data_root}/odd")
     out = f"{checkpoint_root(spark)}/tests/export-{uuid.uuid4().hex}"
     paths = snapshots.write_snapshot_exports(obs, out)
-    back = spark.read.schema(obs.schema).options(**snapshots.TIME_FORMAT).json(paths["combined"]).select(*obs.columns)
+    back = snapshots.read_combined_export(spark, out)
     assert back.exceptAll(obs).count() == 0 and obs.exceptAll(back).count() == 0
     # Another reader than the writer: the standard library's.
     rows = []
