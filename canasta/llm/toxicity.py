@@ -23,7 +23,6 @@ from canasta.llm.batches import LOWER, SPACE, map_batches, text_slices, word_bou
 
 # Labelled rows used for training, at most: an even sample by hash of the id.
 TRAINING_ROWS = 20_000
-LEXICON_TERMS = 64
 # Words of this length are rare enough to tell documents apart.
 LONG_WORD = 8
 # Terms from this length on match with any one edit; shorter ones only with a letter replaced by a digit or sign.
@@ -39,12 +38,12 @@ _LETTER[128:] = True
 _DEAD, _START = 0, 1
 
 
-def learn_lexicon(labelled: DataFrame, terms: int = LEXICON_TERMS) -> list[str]:
-    """The terms that most clearly mark toxic documents in ``labelled`` (text, toxic).
+def learn_lexicon(labelled: DataFrame) -> list[str]:
+    """All terms that clearly mark toxic documents in ``labelled`` (text, toxic).
 
     Documents that share their long word with the smallest hash count once, so a
     group of copies does not make its own words look toxic. A term must pass a
-    likelihood-ratio test corrected for the number of terms tried.
+    likelihood-ratio test corrected for the number of terms tried. The clearest term comes first.
     """
     words = labelled.select("toxic", "text", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words"))
     long_words = F.filter("words", lambda w: F.length(w) >= LONG_WORD)
@@ -70,10 +69,9 @@ def learn_lexicon(labelled: DataFrame, terms: int = LEXICON_TERMS) -> list[str]:
         counts.where(F.col("t") > 2 * F.col("n") * share)
         .where(F.col("t") >= 3)
         .select("term", ratio.alias("g"))
-        .orderBy(F.desc("g"), "term")
-        .limit(terms)
         .crossJoin(F.broadcast(counts.agg(F.count("*").alias("tried"))))
         .where(F.col("g") > 2 * F.log("tried"))
+        .orderBy(F.desc("g"), "term")
         .collect()
     )
     words.unpersist()
