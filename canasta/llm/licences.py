@@ -1,10 +1,13 @@
-"""Licence notices in documents, by a paragraph classifier trained on licence texts.
+"""Licence notices in documents, by a passage classifier trained on licence texts.
 
-Every line of a document is a paragraph. Its words and word pairs vote for a
+A paragraph goes up to a line without words. It is read in overlapping passages
+of whole and part lines, as long as the longest template, so a notice is found
+however its lines are wrapped. The words and word pairs of a passage vote for a
 licence family or for ``unknown`` (softmax regression on hashed features, trained
-on variations of the templates below and on ordinary paragraphs of the corpus).
-The probabilities are calibrated on held-out rows. A predicted family is confirmed
-by comparing the paragraph with that family's templates.
+on variations of the templates below and on ordinary lines of the corpus). The
+probabilities are calibrated on held-out rows. A predicted family is confirmed by
+comparing the passage with that family's templates; of overlapping passages the
+one most like a template is reported.
 """
 
 from __future__ import annotations
@@ -70,8 +73,10 @@ VARIATIONS = 40
 # Documents whose lines teach the unknown class, at most.
 ORDINARY_DOCUMENTS = 400
 MIN_PROBABILITY = 0.5
-# Share of a template's words that must stand in the paragraph.
+# Share of a template's words that must stand in the passage.
 MIN_SIMILARITY = 0.7
+# Passages begin and end at line ends and, within a line, after every so many words.
+PIECE_WORDS = 8
 
 # Words end at white space and punctuation, so "License," and "license" are one word.
 _GAP = SPACE.copy()
@@ -99,17 +104,55 @@ class Classifier:
     families: list[str]  # ``UNKNOWN`` is the first
     weights: np.ndarray  # [feature, family]
     temperature: float
-    templates: dict[str, list[frozenset]]
-
-    def probabilities(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Probability of each family for each line."""
-        scores = _line_scores(self.weights, _features(words), first) / self.temperature
-        return _softmax(scores)
-
-    def similarity(self, family: str, words: np.ndarray) -> float:
-        """The largest share of one template's words that the line has."""
-        line = set(words.tolist())
-        return max(len(template & line) / len(template) for template in self.templates[family])
+    templates: dict[str, list[tuple[int, frozenset]]]  # number of words, and the distinct ones
+
+    def notices(self, words: np.ndarray, first: np.ndarray, begins: np.ndarray) -> list[tuple[int, int, str, float, float]]:
+        """First and last line, family, probability and similarity of each notice; a text starts at each line of ``begins``."""
+        size = np.diff(first)
+        place = np.arange(len(words)) - np.repeat(first[:-1], size)
+        start = np.flatnonzero(place % PIECE_WORDS == 0)
+        edge = np.append(start, len(words))
+        line = np.repeat(np.arange(len(size)), size)[start]
+        breaks = size == 0
+        breaks[begins] = True
+        paragraph = np.cumsum(breaks)[line]
+        total = _running_votes(self.weights, _features(words))
+        known = [(family, n, t) for family in self.families[1:] for n, t in self.templates[family]]
+        vocabulary = np.array(sorted(set().union(*(t for *_, t in known))), dtype=np.uint64)
+        member = np.array([[int(w) in t for *_, t in known] for w in vocabulary] + [[False] * len(known)])
+        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+        at[vocabulary[at] != words] = len(vocabulary)
+        shared = np.zeros((len(words) + 1, len(known)), dtype=np.int32)
+        np.cumsum(member[at], axis=0, out=shared[1:])
+        least = np.array([MIN_SIMILARITY * len(t) for *_, t in known])
+        # A template that starts and ends inside a piece needs this many words at most.
+        most = np.array([n + 2 * PIECE_WORDS for _, n, _ in known])
+        owner = np.array([self.families.index(family) for family, *_ in known])
+
+        found, live, pieces = [], np.arange(len(start)), 1
+        while len(live):
+            a, z = edge[live], edge[live + pieces]
+            able = ((shared[z] - shared[a] >= least) & ((z - a)[:, None] <= most)).any(axis=1)
+            p = _softmax(_span_scores(total, a[able], z[able]) / self.temperature)
+            for i, q in zip(live[able].tolist(), p):
+                if 1 - q[0] < MIN_PROBABILITY:
+                    continue
+                best = 1 + int(q[1:].argmax())
+                passage = set(words[edge[i] : edge[i + pieces]].tolist())
+                for k in np.flatnonzero((owner == best) & (most >= edge[i + pieces] - edge[i])):
+                    template = known[k][2]
+                    common = len(template & passage)
+                    if common >= MIN_SIMILARITY * len(template):
+                        found.append((common / len(template | passage), common, -pieces, i, best, float(q[best]), common / len(template)))
+            live = live[(z - a < most.max()) & (live + pieces < len(start))]
+            live = live[paragraph[live + pieces] == paragraph[live]]
+            pieces += 1
+        out, taken = [], set()
+        for _, _, pieces, i, best, probability, alike in sorted(found, reverse=True):
+            if taken.isdisjoint(span := range(i, i - pieces)):
+                taken.update(span)
+                out.append((int(line[i]), int(line[i - pieces - 1]), self.families[best], probability, alike))
+        return sorted(out)
 
 
 def _features(words: np.ndarray) -> np.ndarray:
@@ -118,16 +161,25 @@ def _features(words: np.ndarray) -> np.ndarray:
     return np.stack([words, pairs], axis=1).astype(np.uint64) >> np.uint64(64 - FEATURE_BITS)
 
 
-def _line_scores(weights: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Mean weight of a line's features, times ten, for each family; lines without words score 0 but for ``UNKNOWN``."""
+def _running_votes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Sum of the weights of all features before each word, for each family."""
     total = np.zeros((len(features) + 1, weights.shape[1]))
     np.cumsum(weights[features[:, 0].astype(np.int64)] + weights[features[:, 1].astype(np.int64)], axis=0, out=total[1:])
-    count = np.diff(first)
-    scores = (total[first[1:]] - total[first[:-1]]) * (5 / np.maximum(count, 1))[:, None]
+    return total
+
+
+def _span_scores(total: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Mean weight of a span's features, times ten, for each family; spans without words score 0 but for ``UNKNOWN``."""
+    count = end - begin
+    scores = (total[end] - total[begin]) * (5 / np.maximum(count, 1))[:, None]
     scores[count == 0, 0] = 30
     return scores
 
 
+def _line_scores(weights: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return _span_scores(_running_votes(weights, features), first[:-1], first[1:])
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     p = np.exp(scores - scores.max(axis=1, keepdims=True))
     return p / p.sum(axis=1, keepdims=True)
@@ -143,8 +195,8 @@ def train(documents: DataFrame, seed: int = 7) -> Classifier:
     templates = {}
     for family, texts in TEMPLATES.items():
         words, first = line_words(*_as_arrays(texts))
-        templates[family] = [frozenset(words[a:z].tolist()) for a, z in zip(first[:-1], first[1:])]
-    every = [t for sets in templates.values() for t in sets]
+        templates[family] = [(int(z - a), frozenset(words[a:z].tolist())) for a, z in zip(first[:-1], first[1:])]
+    every = [t for sets in templates.values() for _, t in sets]
     raw, offsets = _as_arrays([row.text for row in sample])
     words, first = line_words(raw, line_offsets(raw, offsets))
     ordinary = [words[a:z] for a, z in zip(first[:-1], first[1:]) if z > a]
@@ -194,7 +246,7 @@ FOUND = "doc_id long, start long, end long, family string, probability double, s
 
 
 def licence_notices(documents: DataFrame, classifier: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per licence notice: ``doc_id``, ``start`` and ``end`` of its line in UTF-8 bytes, family, probability, similarity.
+    """One row per licence notice: ``doc_id``, ``start`` and ``end`` of its lines in UTF-8 bytes, family, probability, similarity.
 
     NULL and empty texts have none. Repeated rows and rows without id report
     like any other; other columns are ignored.
@@ -206,15 +258,11 @@ def licence_notices(documents: DataFrame, classifier: Classifier, id_col: str =
         for rows, raw, offsets in text_slices(batches, max_bytes=1 << 20):
             lines = line_offsets(raw, offsets)
             words, first = line_words(raw, lines)
-            p = model.probabilities(words, first)
             out = []
-            for i in np.flatnonzero(1 - p[:, 0] >= MIN_PROBABILITY).tolist():
-                best = 1 + int(p[i, 1:].argmax())
-                alike = model.similarity(model.families[best], words[first[i] : first[i + 1]])
-                if alike >= MIN_SIMILARITY:
-                    doc = int(np.searchsorted(offsets, lines[i], side="right")) - 1
-                    end = int(lines[i + 1]) - int(raw[lines[i + 1] - 1] == 10)
-                    out.append((doc, int(lines[i] - offsets[doc]), int(end - offsets[doc]), model.families[best], float(p[i, best]), alike))
+            for a, z, *notice in model.notices(words, first, np.searchsorted(lines[:-1], offsets[:-1][np.diff(offsets) > 0])):
+                doc = int(np.searchsorted(offsets, lines[a], side="right")) - 1
+                end = int(lines[z + 1]) - int(raw[lines[z + 1] - 1] == 10)
+                out.append((doc, int(lines[a] - offsets[doc]), int(end - offsets[doc]), *notice))
             if out:
                 doc, *rest = zip(*out)
                 yield pa.RecordBatch.from_arrays(
