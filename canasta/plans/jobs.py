@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canasta.operators import capture, compare, history, market, measures, metrics, promotions, quality, sketches
+from canasta.operators import assortment, baskets, capture, compare, history, market, measures, metrics, nearby, outliers, promotions, quality, sketches
 from canasta.plans import assemble, report
 from canasta.session import new_work_dir
 from canasta.sources import dimensions, snapshots, store
@@ -186,6 +186,13 @@ def exported_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.snapshot_report(snapshots.read_combined_export(spark, folder))
 
 
+def report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs from stored snapshot files, written first from the stored rows."""
+    work = new_work_dir(spark, "report-from-files")
+    snapshots.write_snapshot_files(t.observations(spark, data_dir), f"{work}/files")
+    return report.report_from_files(spark, f"{work}/files", f"{work}/report")
+
+
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all stored rows into a new keyed snapshot store and return the store."""
     root = new_work_dir(spark, "snapshot-store")
@@ -452,3 +459,29 @@ def promo_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_cut_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.fee_cut_followers(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+# --- orders, months and places ------------------------------------------------------
+
+
+def quarantine_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices far from the usual one; they and the remaining rows go to a fresh folder in the work area."""
+    return outliers.quarantine_price_outliers(
+        t.observations(spark, data_dir), t.platforms(spark, data_dir), new_work_dir(spark, "price-outliers")
+    )
+
+
+def fee_vs_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearby.fee_vs_neighbours(t.observations(spark, data_dir), t.platforms(spark, data_dir), t.addresses(spark, data_dir))
+
+
+def order_basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.order_basket_cost(t.observations(spark, data_dir), t.platforms(spark, data_dir), t.products(spark, data_dir))
+
+
+def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.monthly_price_index(t.observations(spark, data_dir), t.platforms(spark, data_dir))
+
+
+def product_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assortment.product_list_candidates(t.elements(spark, data_dir), t.platforms(spark, data_dir), t.products(spark, data_dir))

@@ -170,8 +170,13 @@ def read_json_files(reader: DataFrameReader, paths: str | list[str]) -> DataFram
     """
     lines = SparkSession.active().read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.ltrim("value").alias("line"))
     files = lines.groupBy("path").agg(F.max(F.col("line").startswith("[")).alias("array")).collect()
+    return read_json_forms(reader, {row.path: row.array for row in files}) if files else reader.json(paths)
+
+
+def read_json_forms(reader: DataFrameReader, arrays: dict[str, bool]) -> DataFrame:
+    """Records of the files whose paths ``arrays`` names, each marked as one JSON array (true) or JSON Lines."""
     parts = []
     for array in (True, False):
-        if chosen := [row.path for row in files if row.array == array]:
+        if chosen := [path for path, is_array in arrays.items() if is_array == array]:
             parts.append(reader.option("multiLine", array).json(chosen))
-    return reduce(DataFrame.unionByName, parts) if parts else reader.json(paths)
+    return reduce(DataFrame.unionByName, parts)

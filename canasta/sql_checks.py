@@ -6,7 +6,8 @@ run both and compare. Views are the tables under their own names.
 
 from __future__ import annotations
 
-from canasta.operators import capture, compare, history, market, measures, metrics, promotions, quality
+from canasta.operators import assortment, baskets, capture, compare, history, market, measures, metrics, nearby, outliers, promotions, quality
+from canasta.plans import report
 from canasta.sources import dimensions, snapshots, store
 from canasta.streaming import jobs as streams
 
@@ -45,6 +46,7 @@ REFERENCE_SQL = {
     "snapshot_export": snapshots.SNAPSHOT_EXPORT_SQL,
     "snapshot_report": metrics.SNAPSHOT_KPIS_SQL,
     "exported_snapshot_report": metrics.SNAPSHOT_KPIS_SQL,
+    "report_from_files": report.REPORT_FROM_FILES_SQL,
     "ingest_snapshots": store.INGEST_SNAPSHOTS_SQL,
     "current_price_board": store.CURRENT_PRICE_BOARD_SQL,
     "run_kpi_deltas": history.RUN_KPI_DELTAS_SQL,
@@ -84,6 +86,11 @@ REFERENCE_SQL = {
     "promo_lift_by_category": market.PROMO_LIFT_BY_CATEGORY_SQL,
     "promo_persistence": history.PROMO_PERSISTENCE_SQL,
     "fee_cut_followers": history.FEE_CUT_FOLLOWERS_SQL,
+    "quarantine_price_outliers": outliers.PRICE_OUTLIERS_SQL,
+    "fee_vs_neighbours": nearby.FEE_VS_NEIGHBOURS_SQL,
+    "order_basket_cost": baskets.ORDER_BASKET_COST_SQL,
+    "monthly_price_index": baskets.MONTHLY_PRICE_INDEX_SQL,
+    "product_list_candidates": assortment.PRODUCT_LIST_CANDIDATES_SQL,
     # Streams end equal to their batch jobs, so they share the batch statements.
     "stream_snapshot_ingest": store.INGEST_SNAPSHOTS_SQL,
     "stream_current_price_board": store.CURRENT_PRICE_BOARD_SQL,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from canasta.operators.measures import segment
 from canasta.session import checkpoint_root
 from canasta.functions.snapshots import run_start
+from canasta.plans import report
 from canasta.sources import snapshots
 from canasta.sources import tables as t
 
@@ -36,6 +37,41 @@ def test_combined_export_round_trip(spark, data_root):
     assert written.count() == obs.count()
 
 
+def test_platform_export_names_the_platform_in_its_records(spark, data_root):
+    obs = t.observations(spark, f"{data_root}/odd")
+    paths = snapshots.write_snapshot_exports(obs, f"{checkpoint_root(spark)}/tests/export-{uuid.uuid4().hex}")
+    back = snapshots.read_snapshot_files(spark, glob.glob(paths["by_platform"].removeprefix("file:") + "/run_id=*/of=*/*.json"))
+    count = lambda rows: {tuple(r) for r in rows.groupBy("platform").count().collect()}
+    assert count(back) == count(obs)
+
+
+def test_snapshot_files_carry_their_names_and_every_value(spark, data_root, caplog):
+    """Two files are damaged after writing, one of them with a checksum that tells: both are logged and left out, and all others stay."""
+    obs = t.observations(spark, f"{data_root}/odd")
+    folder = f"{checkpoint_root(spark)}/tests/files-{uuid.uuid4().hex}"
+    snapshots.write_snapshot_files(obs, folder)
+    files = {os.path.basename(p): p for p in glob.glob(folder.removeprefix("file:") + "/*.json")}
+    assert set(files) == {r[0] for r in obs.select("snapshot_file").distinct().collect()}
+    with open(files[min(files)], encoding="utf-8") as file:
+        assert len(json.load(file)) == obs.where(F.col("snapshot_file") == min(files)).count()
+    back = snapshots.read_snapshot_files(spark, list(files.values()))
+    assert back.exceptAll(obs).isEmpty() and obs.exceptAll(back).isEmpty()
+
+    broken = sorted(f for f in files if not f.startswith("combined_"))[:2]
+    for name in broken:
+        with open(files[name], "r+b") as file:
+            file.truncate(os.path.getsize(files[name]) - 40)
+    os.unlink(f"{os.path.dirname(files[broken[0]])}/.{broken[0]}.crc")
+    with caplog.at_level("WARNING"):
+        kept = report.report_from_files(spark, folder, f"{folder}-report").collect()
+    assert all(name in caplog.text for name in broken)
+    rest = obs.where(~F.col("snapshot_file").startswith("combined_") & ~F.col("snapshot_file").isin(broken))
+    assert sum(r.rows for r in kept if r.source == "platform_files") == rest.count()
+    assert len(spark.read.parquet(f"{folder}-report/combined/insights").collect()) == 5
+    with pytest.raises(FileExistsError):
+        snapshots.write_snapshot_files(obs, folder)
+
+
 def test_files_are_read_in_either_form_and_excluded_by_path(spark, tmp_path):
     """Made-up rows: an array, JSON Lines, times without fractions, and a broken file with the name of a good one."""
     row = {"platform": "veloz", "timestamp": "2026-03-04T10:45:00", "discounts_active": ["a"], "price_product": 1.5}
