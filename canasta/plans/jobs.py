@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from canasta.operators import assortment, baskets, capture, compare, history, market, measures, metrics, nearby, outliers, promotions, quality, sketches
-from canasta.plans import assemble, report
+from canasta.plans import assemble, collect, report
 from canasta.session import new_work_dir
 from canasta.sources import dimensions, snapshots, store
 from canasta.sources import tables as t
@@ -202,7 +202,10 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.current_price_board(t.observations(spark, data_dir))
+    """A new price board with all snapshots merged into it."""
+    path = new_work_dir(spark, "price-board")
+    store.upsert_board(spark, path, t.observations(spark, data_dir))
+    return store.board_view(store.read_board(spark, path))
 
 
 # --- history --------------------------------------------------------------------
@@ -354,6 +357,18 @@ def capture_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collect_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured runs taken to stored snapshots, snapshot files and the report, in a fresh folder in the work area."""
+    return collect.collect_to_report(
+        t.visits(spark, data_dir),
+        t.elements(spark, data_dir),
+        t.addresses(spark, data_dir),
+        t.products(spark, data_dir),
+        t.platforms(spark, data_dir),
+        new_work_dir(spark, "collect-to-report"),
+    ).drop("folder")
+
+
 # --- dimensions ------------------------------------------------------------------
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,16 +152,6 @@ def elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "elements")
 
 
-def read_if_exists(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write. Any other failure is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def read_json_files(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
     """Records of files that hold one JSON array each or one record a line (JSON Lines), in any mix.
 

@@ -25,9 +25,8 @@ from canasta.operators.history import fee_cuts
 from canasta.operators.measures import is_free
 from canasta.plans.assemble import assemble_observations
 from canasta.sources import store
-from canasta.sources.store import write_partitions
+from canasta.sources.published import publish
 from canasta.sources.tables import ELEMENT_SCHEMA, OBSERVATION_SCHEMA, VISIT_SCHEMA
-from canasta.session import checkpoint_root
 from canasta.streaming.runner import (  # re-exported for the job wrappers
     merge_by_key,
     read_table_or_empty,
@@ -238,7 +237,7 @@ def stream_fee_cut_alerts(spark: SparkSession, source_dir: str, platforms: DataF
         # was withdrawn is still replaced. ``read_alerts`` leaves these rows out.
         marks = series_keys.select("platform").distinct()
         alerts = kept.where("address_id is not null").unionByName(fresh).unionByName(marks, allowMissingColumns=True)
-        write_partitions(alerts, alerts_path, ["platform"], reads_target=True)
+        publish(alerts, alerts_path, ["platform"])
 
     stream = table_stream(spark, source_dir, "observations", max_files_per_trigger)
     run_until_caught_up(start_foreach_batch(stream, handle, checkpoint))
@@ -280,7 +279,7 @@ def stream_capture_assembly(spark: SparkSession, source_dir: str, addresses: Dat
 
     Visits and elements stream through one query (so batches apply in
     order). For every run a batch touches, the stored and new visits and
-    elements are merged (repeats collapsed) and frozen once; they replace the
+    elements are merged (repeats collapsed); they replace the
     run's partitions of the stores and are re-assembled to replace that run's
     observations. Late page text of a run therefore updates it.
     """
@@ -291,21 +290,16 @@ def stream_capture_assembly(spark: SparkSession, source_dir: str, addresses: Dat
         new_elements = (
             batch.where(F.col("element").isNotNull()).select("element.*").dropDuplicates(list(ELEMENT_COPY_KEY))
         )
-        # Stored and new rows of every run the batch touches (in either table),
-        # merged and frozen once: they replace the stores' partitions and feed
-        # the assembly without a re-read.
+        # Stored and new rows of every run the batch touches (in either table), merged and
+        # published; the assembly reads what was stored of these runs.
         runs = batch.select("run_id").distinct()
-        visits, _ = merge_by_key(spark, visits_path, new_visits, VISIT_STORE_SCHEMA, ["visit_id"], ["run_id"], runs)
-        elements, _ = merge_by_key(spark, elements_path, new_elements, ELEMENT_STORE_SCHEMA, list(ELEMENT_COPY_KEY),
-                                   ["run_id"], runs)
-        checkpoint_root(spark)
-        visits = visits.checkpoint(eager=True)
-        elements = elements.checkpoint(eager=True)
-        write_partitions(visits, visits_path, ["run_id"], reads_target=False)
-        write_partitions(elements, elements_path, ["run_id"], reads_target=False)
+        visits = merge_by_key(spark, visits_path, new_visits, VISIT_STORE_SCHEMA, ["visit_id"], ["run_id"], runs)
+        elements = merge_by_key(spark, elements_path, new_elements, ELEMENT_STORE_SCHEMA, list(ELEMENT_COPY_KEY), ["run_id"], runs)
+        visits = publish(visits, visits_path, ["run_id"])
+        elements = publish(elements, elements_path, ["run_id"])
         obs = assemble_observations(visits, elements, addresses, products, platforms)
         rows = obs.withColumn("capture_run", F.regexp_extract("snapshot_file", r"^combined_(.*)\.json$", 1))
-        write_partitions(rows, out_path, ["capture_run"], reads_target=False)
+        publish(rows, out_path, ["capture_run"])
 
     run_until_caught_up(start_foreach_batch(_capture_stream(spark, source_dir, max_files_per_trigger), handle,
                                             checkpoint))

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from canasta.sources.store import write_partitions
-from canasta.sources.tables import SCHEMAS, read_if_exists
+from canasta.sources.published import publish, read_published
+from canasta.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,28 +45,26 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def read_table_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    stored = read_if_exists(spark, schema, path)
+    stored = read_published(spark, schema, path)
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def merge_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType, key: list[str],
-                 partitions: list[str], touched: DataFrame | None = None) -> tuple[DataFrame, bool]:
+                 partitions: list[str], touched: DataFrame | None = None) -> DataFrame:
     """Stored rows of the touched partitions, with ``rows`` replacing them by ``key``.
 
-    ``touched`` lists the partition values to merge (by default those of
-    ``rows``). Returns the merged rows and whether stored rows were read
-    (then they must be frozen before they overwrite the files they came from).
+    ``touched`` lists the partition values to merge (by default those of ``rows``).
     """
     rows = rows.select(*[f.name for f in schema.fields])
-    stored = read_if_exists(spark, schema, path)
+    stored = read_published(spark, schema, path)
     if stored is None:
-        return rows, False
+        return rows
     old = stored.select(*[f.name for f in schema.fields])
     touched = rows.select(*partitions).distinct() if touched is None else touched.select(*partitions).distinct()
     cond = reduce(lambda a, b: a & b, [old[c].eqNullSafe(touched[c]) for c in partitions])
     old = old.join(touched, cond, "left_semi")
     kcond = reduce(lambda a, b: a & b, [old[c].eqNullSafe(rows[c]) for c in key])
-    return old.join(rows, kcond, "left_anti").unionByName(rows), True
+    return old.join(rows, kcond, "left_anti").unionByName(rows)
 
 
 def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType, key: list[str],
@@ -74,11 +72,9 @@ def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, schema: T.Str
     """Replace rows of ``path`` by ``key`` with ``rows``, rewriting only the touched partitions.
 
     ``rows`` holds at most one row per key. Old rows of the touched
-    partitions whose key is not updated are kept; the merged partitions are
-    frozen with a reliable checkpoint before they overwrite the old files.
+    partitions whose key is not updated are kept.
     """
-    merged, read_stored = merge_by_key(spark, path, rows, schema, key, partitions)
-    write_partitions(merged, path, partitions, reads_target=read_stored)
+    publish(merge_by_key(spark, path, rows, schema, key, partitions), path, partitions)
 
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -15,6 +15,7 @@ from canasta.plans import jobs
 from canasta.session import checkpoint_root
 from canasta.sources import store
 from canasta.sources import tables as t
+from canasta.sources.published import read_published
 from canasta.streaming import jobs as streams
 from canasta.streaming.runner import table_stream
 
@@ -78,7 +79,7 @@ def test_kpi_monitor_board_streams_equal_batch(spark, staged):
         streams.stream_current_price_board(spark, source, f"{root}/b", f"{root}/cb", 1)
         if step == 0:
             land_rest()
-    kpis = spark.read.schema(streams.KPI_SCHEMA).parquet(f"{root}/k").select(*metrics.platform_kpis(obs).columns)
+    kpis = read_published(spark, streams.KPI_SCHEMA, f"{root}/k").select(*metrics.platform_kpis(obs).columns)
     _same(kpis, metrics.platform_kpis(obs))
     monitor = streams.read_monitor(spark, f"{root}/m")
     _same(monitor, streams.with_error_pct(streams.hourly_status(obs)).select(*monitor.columns))
