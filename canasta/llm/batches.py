@@ -145,32 +145,40 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
 
 
 def table_rows(table: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
-    """One task's counting table as rows (block, counts), to be added up by ``summed_table``."""
+    """One task's counting table (32-bit) as rows (block, counts), to be added up by ``summed_table``.
+
+    Most counts are small, so they are packed by byte place, where they leave long runs of zeros.
+    """
     for i, part in enumerate(np.split(table, blocks)):
         if part.any():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": [part.astype(np.uint32).tobytes()]})
+            packed = pa.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": [packed]})
 
 
-def summed_table(rows: DataFrame, size: int, blocks: int) -> np.ndarray:
-    """The sum of all tasks' counting tables, as one array of ``size`` numbers.
+def summed_table(
+    rows: DataFrame, size: int, blocks: int, finish: Callable[[int, np.ndarray], np.ndarray], width: int = 1, dtype: type = np.uint8
+) -> np.ndarray:
+    """What ``finish`` (block, counts) makes of the sum of all tasks' counting tables: ``width`` small numbers for each count.
 
-    Each reducing task streams over its rows and holds one sum per block, so memory
-    stays below the size of one table however many tasks counted.
+    Each reducing task streams over its rows and holds one sum per block, and finishes its blocks
+    itself, so that no full table of counts exists anywhere. Blocks without counts stay zero.
     """
+    cells = size // blocks
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(counts.as_buffer(), dtype=np.uint32)
+                places = pa.decompress(counts.as_buffer(), decompressed_size=4 * cells, codec="zstd")
+                part = np.ascontiguousarray(np.frombuffer(places, dtype=np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
                 sums[block] = sums[block] + part if block in sums else part.astype(np.int64)
         for block, part in sums.items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [part.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [finish(block, part).astype(dtype).tobytes()]})
 
-    table = np.zeros(size, dtype=np.int64)
+    table = np.zeros((blocks, cells * width), dtype=dtype)
     for row in map_batches(rows.repartition("block"), add, "block int, counts binary").toLocalIterator():
-        table[row.block * (size // blocks) : (row.block + 1) * (size // blocks)] = np.frombuffer(row.counts, dtype=np.int64)
-    return table
+        table[row.block] = np.frombuffer(row.counts, dtype=dtype)
+    return table.reshape(-1)
 
 
 def bit_table(values: DataFrame, bits: int) -> np.ndarray:

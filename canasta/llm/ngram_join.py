@@ -31,8 +31,10 @@ from canasta.llm.batches import bit_table, in_table, map_batches, mix64, remove_
 from canasta.llm.components import connected_components
 from canasta.session import new_work_dir
 
-# Slots of the n-gram frequency table (a bounded table: 8 bytes each while counting, 1 byte when sent to tasks).
-FREQUENCY_SLOTS = 1 << 20
+# The n-gram frequency table has a slot for every few bytes of text, between these bounds: 4 bytes
+# each while a task counts, 1 byte when sent to tasks. A fuller table only makes the order less sharp.
+SLOT_BYTES = 32
+FREQUENCY_BITS = (20, 24)
 _BLOCKS = 64
 # The order key of an n-gram: its frequency class above this bit, its hash below.
 _CLASS_BIT = 58
@@ -148,23 +150,25 @@ def _possible(pairs: DataFrame, representatives: DataFrame, min_percent: int) ->
 
 def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
     """For each slot of the frequency table, the logarithm of its n-gram count in the whole corpus."""
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = 1 << min(max((length // SLOT_BYTES).bit_length(), FREQUENCY_BITS[0]), FREQUENCY_BITS[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
+        table = np.zeros(slots, dtype=np.uint32)
         for _, raw, offsets in text_slices(batches):
             grams, _, _ = shingle_hashes(*word_hashes(raw, offsets), size)
-            table += np.bincount((grams & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64), minlength=FREQUENCY_SLOTS)
+            np.add.at(table, (grams & np.uint64(slots - 1)).astype(np.int64), np.uint32(1))
         yield from table_rows(table, _BLOCKS)
 
-    total = summed_table(map_batches(docs.select("text"), count, "block int, counts binary"), FREQUENCY_SLOTS, _BLOCKS)
-    return np.minimum(np.log2(np.maximum(total, 1)), 31).astype(np.uint8)
+    rows = map_batches(docs.select("text"), count, "block int, counts binary")
+    return summed_table(rows, slots, _BLOCKS, lambda _, total: np.minimum(np.log2(np.maximum(total, 1)), 31))
 
 
 def _ordered_sets(batches: Iterator[pa.RecordBatch], size: int, classes: np.ndarray) -> Iterator[tuple[int | None, np.ndarray]]:
     """Each document's id and distinct n-grams as keys sorted in the global order."""
     for rows, raw, offsets in text_slices(batches):
         grams, begin, end = shingle_hashes(*word_hashes(raw, offsets), size)
-        rank = classes[(grams & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)].astype(np.int64)
+        rank = classes[(grams & np.uint64(len(classes) - 1)).astype(np.int64)].astype(np.int64)
         keys = (rank << _CLASS_BIT) | (grams & np.uint64((1 << _CLASS_BIT) - 1)).astype(np.int64)
         for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), begin, end):
             yield doc_id, np.unique(keys[a:b])
