@@ -66,15 +66,17 @@ def snapshot_report(obs: DataFrame, out_dir: str | None = None) -> DataFrame:
     return metrics.platform_kpis(rows if out_dir is None else write_report(rows, out_dir))
 
 
-def report_from_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def report_from_files(spark: SparkSession, folder: str, out_dir: str, only: str | None = None) -> DataFrame:
     """KPIs per source and platform from the snapshot files below ``folder``.
 
     One source is the newest combined file, the other all per-platform files, which
     serve when there is no combined one. The rows and report tables of each go to a folder of its
-    name below ``out_dir``. A source without a readable file is logged and left out; without any, that is an error.
+    name below ``out_dir``; ``only`` names the one to report on. A source without a readable file is logged and left out; without any, that is an error.
     """
     reports = []
     for source, paths in snapshot_sources(spark, folder).items():
+        if only not in (None, source):
+            continue
         try:
             rows = read_snapshot_files(spark, paths)
         except ValueError as error:
