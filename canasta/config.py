@@ -42,6 +42,15 @@ PROMO_RULES = (
     ("fixed_amount", (("$",), ("descuento",))),
     ("bundle_or_gift", (("2x1", "gratis"),)),
 )
+# The rules of the analysis notebook: fewer terms, and no category for bundles and gifts.
+NOTEBOOK_PROMO_RULES = (
+    ("free_shipping", (("envío gratis", "envio gratis"),)),
+    ("percent_off", (("%",), ("descuento", "off"))),
+    ("membership", (("prime", "one", "suscripci"),)),
+    ("first_order", (("primer pedido", "primera compra"),)),
+    ("coupon", (("cupón", "cupon", "código"),)),
+    ("fixed_amount", (("$",), ("descuento",))),
+)
 PROMO_OTHER = "other"
 
 # Terms that only need to start a word under whole-word matching; symbols in

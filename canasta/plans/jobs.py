@@ -134,6 +134,10 @@ def promo_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_mix(t.observations(spark, data_dir))
 
 
+def promo_rules_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.promo_rules_comparison(t.observations(spark, data_dir))
+
+
 def promo_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_category_rank(t.observations(spark, data_dir))
 

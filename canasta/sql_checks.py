@@ -38,6 +38,7 @@ REFERENCE_SQL = {
     "classify_promotions": promotions.CLASSIFY_PROMOTIONS_SQL,
     "classify_promotions_strict": promotions.CLASSIFY_PROMOTIONS_STRICT_SQL,
     "promo_mix": promotions.PROMO_MIX_SQL,
+    "promo_rules_comparison": promotions.PROMO_RULES_COMPARISON_SQL,
     "promo_category_rank": promotions.PROMO_CATEGORY_RANK_SQL,
     "promo_text_top": promotions.PROMO_TEXT_TOP_SQL,
     "notebook_analysis": metrics.EXECUTIVE_SUMMARY_SQL,
