@@ -6,7 +6,7 @@ results are turned into rows with ``inline`` on the small aggregated result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canasta import config
@@ -264,3 +264,37 @@ SELECT run_id, platform, count(*) AS rows, count(*) FILTER (WHERE d > 7200000000
        CAST(floor(max(d) / 60000000.0) AS BIGINT) AS max_delay_minutes
 FROM r GROUP BY run_id, platform
 """
+
+
+def capture_blockages(visits: DataFrame, elements: DataFrame) -> DataFrame:
+    """Longest stretches of consecutive blank visits of a platform in a capture run, and whether another visit followed.
+
+    A visit is blank if its page failed to load or left no text at all. Many in a row that end with the run
+    point to blocking, single ones to chance.
+    """
+    seen = elements.select("visit_id").distinct().withColumn("_seen", F.lit(True))
+    run = Window.partitionBy("run_id", "platform")
+    blank = F.col("load_error").isNotNull() | F.col("_seen").isNull()
+    # Blank visits between the same two good ones have the same number of good ones before them.
+    good = F.count_if(~F.col("blank"))
+    ordered = visits.join(seen, "visit_id", "left").withColumn("blank", blank).select(
+        "*", good.over(run.orderBy("timestamp", "visit_id")).alias("before"), good.over(run).alias("all")
+    )
+    return ordered.where("blank").groupBy("run_id", "platform", "before").agg(
+        F.min(F.struct("timestamp", "visit_id"))["visit_id"].alias("first_visit_id"), F.min("timestamp").alias("started_at"),
+        F.max("timestamp").alias("ended_at"), F.count("*").alias("blank_visits"), F.count("load_error").alias("load_errors"),
+        F.count_distinct("address_id").alias("addresses"), (F.first("all") > F.col("before")).alias("recovered"),
+    ).select("first_visit_id", "run_id", "platform", "started_at", "ended_at", "blank_visits", "load_errors", "addresses", "recovered")
+
+
+CAPTURE_BLOCKAGES_SQL = """
+WITH v AS (
+  SELECT *, load_error IS NOT NULL OR visit_id NOT IN (SELECT visit_id FROM elements) AS blank,
+         row_number() OVER (PARTITION BY run_id, platform ORDER BY timestamp, visit_id) AS i,
+         count(*) OVER (PARTITION BY run_id, platform) AS n
+  FROM visits),
+b AS (SELECT *, i - row_number() OVER (PARTITION BY run_id, platform ORDER BY i) AS stretch FROM v WHERE blank)
+SELECT arg_min(visit_id, i) AS first_visit_id, run_id, platform, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS blank_visits,
+       count(load_error) AS load_errors, count(DISTINCT address_id) AS addresses, max(i) < any_value(n) AS recovered
+FROM b GROUP BY run_id, platform, stretch
+"""

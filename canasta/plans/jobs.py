@@ -285,6 +285,10 @@ def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_completeness(t.observations(spark, data_dir), t.products(spark, data_dir))
 
 
+def capture_blockages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.capture_blockages(t.visits(spark, data_dir), t.elements(spark, data_dir))
+
+
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.failure_reasons(t.observations(spark, data_dir))
 

@@ -64,6 +64,7 @@ REFERENCE_SQL = {
     "check_dimensions": quality.CHECK_DIMENSIONS_SQL,
     "check_observations": quality.CHECK_OBSERVATIONS_SQL,
     "check_completeness": quality.CHECK_COMPLETENESS_SQL,
+    "capture_blockages": quality.CAPTURE_BLOCKAGES_SQL,
     "failure_reasons": quality.FAILURE_REASONS_SQL,
     "late_observations": quality.LATE_OBSERVATIONS_SQL,
     "first_matching_source": capture.FIRST_MATCHING_SOURCE_SQL,
