@@ -71,7 +71,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = warc.write_archives(
         _table(spark, data_dir, "pages"), new_work_dir(spark, "web-archives"), date="2026-01-01T00:00:00Z"
     )
-    return warc.read_archives(archives).drop("url", "html")
+    return warc.read_archives(archives).drop("record_id", "refers_to_id", "url", "html")
 
 
 def piece_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

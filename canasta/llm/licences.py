@@ -40,8 +40,14 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "BSD": [
@@ -49,6 +55,23 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "BSL": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
+    ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -65,13 +88,26 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
 }
 UNKNOWN = "unknown"
 
 FEATURE_BITS = 16
 VARIATIONS = 40
-# Documents whose lines teach the unknown class, at most.
+# Documents whose lines teach the unknown class, at most, and how many characters of each.
 ORDINARY_DOCUMENTS = 400
+ORDINARY_CHARS = 20_000
 MIN_PROBABILITY = 0.5
 # Share of a template's words that must stand in the passage.
 MIN_SIMILARITY = 0.7
@@ -187,9 +223,12 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def train(documents: DataFrame, seed: int = 7) -> Classifier:
     """A classifier for the families of ``TEMPLATES``, with ordinary lines from a bounded sample of ``documents``."""
+    # Hashes below this leave about twice the documents needed, so that not every partition sends its share to be sorted.
+    threshold = -(2.0**63) + 2.0**64 * min(1.0, 2 * ORDINARY_DOCUMENTS / max(documents.count(), 1))
     sample = (
-        documents.where("doc_id is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
-        .select(F.substring("text", 1, 20_000).alias("text")).limit(ORDINARY_DOCUMENTS).collect()
+        documents.where("doc_id is not null and text is not null").where(F.xxhash64("doc_id") <= threshold)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .select(F.substring("text", 1, ORDINARY_CHARS).alias("text")).limit(ORDINARY_DOCUMENTS).collect()
     )
     families = [UNKNOWN, *TEMPLATES]
     templates = {}

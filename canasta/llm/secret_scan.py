@@ -8,6 +8,7 @@ appends them, and joins the findings back to all documents.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from canasta.llm.batches import map_batches
 
-RULES_VERSION = "1"
-
 # Kind, pattern, group that must be long enough, and its least length; in the order in which findings at one place are listed.
 RULES = [
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
@@ -28,6 +27,7 @@ RULES = [
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
     ("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0),
 ]
+RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
 _COMPILED = [(kind, re.compile(pattern, re.ASCII), group, least) for kind, pattern, group, least in RULES]
 
 FINDING = "array<struct<start: long, rule: int, kind: string, end: long>>"
@@ -69,7 +69,11 @@ def scan(documents: DataFrame, ledger: str, version: str = RULES_VERSION, id_col
             )
 
     map_batches(unseen, run, f"blob string, version string, findings {FINDING}").write.mode("append").parquet(ledger)
-    found = spark.read.parquet(ledger).where((F.col("version") == version) & (F.size("findings") > 0)).select("blob", "findings")
+    # Two runs at once may both have added a text.
+    found = (
+        spark.read.parquet(ledger).where((F.col("version") == version) & (F.size("findings") > 0))
+        .groupBy("blob").agg(F.first("findings").alias("findings"))
+    )
     return versions.select("doc_id", "blob").join(found.hint("merge"), "blob", "left").select(
         "doc_id", "blob", F.coalesce("findings", F.array().cast(FINDING)).alias("findings")
     )

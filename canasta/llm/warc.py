@@ -1,19 +1,22 @@
 """Web archives in the ``.warc.zst`` format: written and read record by record.
 
 An archive starts with a skippable Zstandard frame that holds the compression
-dictionary; every record is a frame of its own. Pages with equal payloads are
-stored once: the first is a ``response``, the others are ``revisit`` records that
-refer to it.
+dictionary, which may itself be compressed; every record is a frame of its own.
+Pages with equal payloads are stored once: the first is a ``response``, the others
+are ``revisit`` records that refer to it. Archives of other crawlers can be read
+too, with records of any type.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
+import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,6 +24,7 @@ import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from canasta.llm.batches import map_batches
 
@@ -80,6 +84,8 @@ def frames(archive: BinaryIO) -> Iterator[bytes]:
         content = archive.read(size)
         if len(content) != size:
             raise ValueError("the dictionary frame is cut short")
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
         dictionary, data = zstandard.ZstdCompressionDict(content), b""
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     while data or (data := archive.read(_READ_BYTES)):
@@ -92,23 +98,83 @@ def frames(archive: BinaryIO) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def parse(content: bytes) -> tuple[dict[str, str], int, bytes | None]:
-    """Headers, payload length and payload (None for a revisit) of a record; raises ValueError if anything disagrees."""
+class Record(NamedTuple):
+    headers: dict[str, str]  # by name in lower case
+    size: int | None  # of the payload; None for a revisit that does not tell
+    payload: bytes | None  # without transfer encoding; None for a revisit
+    encoding: str  # how the payload itself is compressed; empty if it is not
+
+    @property
+    def text(self) -> str | None:
+        """The payload as UTF-8 text; None if there is none or its compression is neither gzip nor absent."""
+        if self.payload is None or self.encoding not in ("", "identity", "gzip", "x-gzip"):
+            return None
+        packed = self.encoding.endswith("gzip")
+        return (zlib.decompressobj(31).decompress(self.payload) if packed else self.payload).decode(errors="replace")
+
+
+MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+
+
+def parse(content: bytes) -> Record:
+    """A record of any type; raises ValueError if its lengths or digests disagree with its content.
+
+    The payload is the body of an HTTP message, or else the whole block.
+    """
     head, gap, rest = content.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    headers = dict(line.split(": ", 1) for line in lines)
-    if not gap or not version.startswith("WARC/1.") or not {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(headers):
+    version, _, lines = head.decode(errors="replace").partition("\r\n")
+    headers = _fields(lines)
+    if not gap or not version.startswith("WARC/1.") or not MANDATORY <= set(headers):
         raise ValueError("not a WARC record, or one without its mandatory headers")
-    length = int(headers["Content-Length"])
+    name, length = headers["warc-record-id"], int(headers["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"{headers['WARC-Record-ID']}: the content is not as long as its header says")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"])
-    if headers["WARC-Type"] == "revisit":
-        return headers, size, None
-    if len(payload) != size or headers["WARC-Payload-Digest"] != f"sha1:{payload_digest(payload)}":
-        raise ValueError(f"{headers['WARC-Record-ID']}: the payload does not match its length or digest")
-    return headers, size, payload
+        raise ValueError(f"{name}: the content is not as long as its header says")
+    http, body = {}, rest[:length]
+    if not _has_digest(headers.get("warc-block-digest"), body):
+        raise ValueError(f"{name}: the content does not match its digest")
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        start, _, body = body.partition(b"\r\n\r\n")
+        http = _fields(start.decode("latin-1").partition("\r\n")[2])
+    size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+    if headers["warc-type"] == "revisit":
+        return Record(headers, size, None, "")
+    payload = body
+    if http.get("transfer-encoding", "").lower() == "chunked":
+        payload, size = _joined_chunks(body), None
+    if "warc-truncated" not in headers:
+        # Crawlers differ in whether the digest is that of the chunks or of what they hold.
+        digest = headers.get("warc-payload-digest")
+        if size not in (None, len(payload)) or not (_has_digest(digest, payload) or _has_digest(digest, body)):
+            raise ValueError(f"{name}: the payload does not match its length or digest")
+    return Record(headers, len(payload), payload, http.get("content-encoding", "").lower())
+
+
+def _fields(lines: str) -> dict[str, str]:
+    """Header fields by name in lower case; a line that starts with white space continues the one before."""
+    pairs = (line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n"))
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _has_digest(label: str | None, content: bytes) -> bool:
+    """Whether ``label`` (algorithm:value, in base 32 or 16) fits; so does none, or one of an unknown algorithm."""
+    algorithm, _, value = (label or "").partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(algorithm, content).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """What the chunks of an HTTP body hold; a body that is not in chunks, in spite of its header, as it is."""
+    parts, at = [], 0
+    while found := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end() : found.end() + size])
+        at = found.end() + size + 2
+    return body
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -131,7 +197,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_from: int =
     stored = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     first = stored.where(F.octet_length("html") >= revisit_from).groupBy("digest").agg(F.min("page_id").alias("first"))
     records = stored.join(first.hint("merge"), "digest", "left").select(
-        "page_id", "url", "html", F.when(F.col("first") != F.coalesce("page_id", F.lit(-1)), F.col("first")).alias("refers_to")
+        "page_id", "url", "html", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,31 +231,48 @@ def _listed(folder: str, name: str, records: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [records]})
 
 
-READ = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
+READ = pa.schema([
+    ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()),
+    ("refers_to", pa.int64()), ("record_id", pa.string()), ("refers_to_id", pa.string()), ("url", pa.string()), ("html", pa.string()),
+])
+
+
+def _row(record: Record) -> dict:
+    get = record.headers.get
+    page = lambda name: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", get(name, ""))) else None
+    stated = get("warc-payload-digest", "")
+    return {
+        "page_id": page("warc-record-id"), "payload_bytes": record.size,
+        "payload_digest": stated.partition(":")[2] or None if record.payload is None else payload_digest(record.payload),
+        "record_type": get("warc-type"), "refers_to": page("warc-refers-to"),
+        "record_id": get("warc-record-id"), "refers_to_id": get("warc-refers-to"),
+        "url": get("warc-target-uri", "").strip("<>") or None, "html": record.text,
+    }
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of ``archives`` (path), each validated; ``html`` is NULL for revisits."""
+    """One row per record of ``archives`` (path), of whatever type, each validated.
+
+    ``html`` is the payload as text, NULL for revisits. ``page_id`` and ``refers_to``
+    are NULL for records that ``write_archives`` did not write; ``record_id`` and
+    ``refers_to_id`` name those.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 files, place = _open(path)
                 with files.open_input_stream(place, compression=None) as archive:
                     for content in frames(archive):
-                        headers, size, payload = parse(content)
-                        number = lambda name: int(headers[name][10:-1] or -1) if name in headers else -1
-                        page, refers_to = number("WARC-Record-ID"), number("WARC-Refers-To")
-                        yield pa.RecordBatch.from_pydict({
-                            "page_id": pa.array([page if page >= 0 else None], pa.int64()),
-                            "payload_bytes": pa.array([size], pa.int64()),
-                            "payload_digest": [headers["WARC-Payload-Digest"].removeprefix("sha1:")],
-                            "record_type": [headers["WARC-Type"]],
-                            "refers_to": pa.array([refers_to if refers_to >= 0 else None], pa.int64()),
-                            "url": [headers["WARC-Target-URI"]],
-                            "html": pa.array([None if payload is None else payload.decode()], pa.string()),
-                        })
+                        rows.append(_row(parse(content)))
+                        size += len(content)
+                        if size >= _READ_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, READ)
+                            rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, READ)
 
     # A stated number of partitions is kept, whereas Spark would merge partitions as small as a few paths into one task.
     tasks = min(max(archives.count(), 1), READ_TASKS)
-    return map_batches(archives.select("path").repartition(tasks), run, READ)
+    return map_batches(archives.select("path").repartition(tasks), run, from_arrow_schema(READ))
