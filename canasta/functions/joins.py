@@ -26,3 +26,17 @@ def dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, bound: DataFram
     """
     rows = (bound if bound is not None else df).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def expand(df: DataFrame, by: DataFrame, block_rows: int = 10_000, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """Every row of ``df`` once for each row of ``by``, a dimension whose columns are added.
+
+    ``by`` is dealt into blocks, and each row of ``df`` is joined with every
+    block by its number. So a ``by`` too large to broadcast is spread over as
+    many join keys as it has blocks.
+    """
+    rows = by.count()
+    blocks = max(1, -(-rows // block_rows))
+    dealt = by.withColumn("_block", F.pmod(F.xxhash64(*by.columns), F.lit(blocks)).cast("int"))
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return df.withColumn("_block", numbers).join(F.broadcast(dealt) if rows <= max_rows else dealt, "_block").drop("_block")

@@ -236,7 +236,7 @@ def weekly_fee_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fee_cut_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.fee_cut_forecast(t.observations(spark, data_dir))
+    return history.fee_cut_forecast(t.observations(spark, data_dir), t.platforms(spark, data_dir))
 
 
 def daypart_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,10 @@ def test_fee_cut_forecast_counts_match_a_direct_walk(spark, data_root):
     from canasta.operators import history
     from canasta.operators.cells import cell_rows
 
-    obs = t.observations(spark, f"{data_root}/odd")
-    got = {(r["platform"], r["address_id"], r["restaurant"]): r for r in history.fee_cut_forecast(obs).collect()}
+    obs, platforms = t.observations(spark, f"{data_root}/odd"), t.platforms(spark, f"{data_root}/odd")
+    profiles = {r["platform"] for r in platforms.collect()}
+    newest = max(r["run_id"] for r in cell_rows(obs).select("run_id").distinct().collect())
+    got = {(r["platform"], r["address_id"], r["restaurant"]): r for r in history.fee_cut_forecast(obs, platforms).collect()}
     rows = (
         cell_rows(obs)
         .where("restaurant_available AND scrape_status <> 'error' AND delivery_fee IS NOT NULL")
@@ -92,12 +94,48 @@ def test_fee_cut_forecast_counts_match_a_direct_walk(spark, data_root):
         b[0] += cuts
         b[1] += len(fees) - 1
     for key, runs in series.items():
-        if key[0] == "veloz":
+        if key[0] == "veloz" or key[0] not in profiles:
             assert key not in got
             continue
         fees = [sum(v) / len(v) for _, v in sorted(runs.items())]
         cuts = sum(1 for a, b in zip(fees, fees[1:]) if b < a)
         g = got[key]
         assert (g["transitions"], g["cuts"]) == (len(fees) - 1, cuts)
+        assert g["expected_cut_at"] is None or f"{g['expected_cut_at']:%Y-%m-%d_%H-%M}" > newest
         rate = base[key[0]][0] / base[key[0]][1] if base[key[0]][1] else 0.0
         assert abs(g["cut_probability"] - (cuts + 10 * rate) / (len(fees) - 1 + 10)) < 1e-12
+
+
+def test_fee_cut_forecast_beats_the_base_rate_on_later_runs(spark):
+    """Made-up daily runs: at every other address the fee is cut in every second run, elsewhere once."""
+    from datetime import datetime, timedelta
+
+    from canasta.operators import history
+
+    runs = [datetime(2025, 3, 1, 10) + timedelta(days=d) for d in range(40)]
+    fee = lambda address, day: 30.0 - 10 * (day % 2) if address % 2 else 30.0 - (day > 5 + address)
+    rows = [
+        ("rival", f"a{a}", "chain", "p", f"combined_{run:%Y-%m-%d_%H-%M}.json", run, True, "success", fee(a, day), day)
+        for day, run in enumerate(runs) for a in range(10)
+    ]
+    schema = ("platform string, address_id string, restaurant string, product_id string, snapshot_file string, timestamp timestamp_ntz, "
+              "restaurant_available boolean, scrape_status string, delivery_fee double, day int")
+    obs, platforms = spark.createDataFrame(rows, schema), spark.createDataFrame([("rival",)], "platform string")
+    forecast = {r["address_id"]: r for r in history.fee_cut_forecast(obs.where("day < 20"), platforms).collect()}
+    cut = {(a, d): fee(a, d) < fee(a, d - 1) for a in range(10) for d in range(1, 40)}
+    base = np.mean([c for (_, d), c in cut.items() if d < 20])
+    later = [(forecast[f"a{a}"]["cut_probability"], c) for (a, d), c in cut.items() if d >= 20]
+    assert np.mean([(p - c) ** 2 for p, c in later]) < 0.9 * np.mean([(base - c) ** 2 for _, c in later])
+    often, seldom = forecast["a1"], forecast["a2"]
+    assert runs[19] + timedelta(days=1) == often["expected_next_run"] < often["expected_cut_at"] < seldom["expected_cut_at"]
+    assert often["cut_within_week"] > 0.9 > seldom["cut_within_week"]
+
+
+def test_expansion_by_a_dimension_in_many_blocks(spark):
+    """The same rows come from one block and from many, broadcast or not."""
+    from canasta.functions.joins import expand
+
+    left, by = spark.range(3).toDF("a"), spark.range(50).selectExpr("id % 40 as b")
+    want = sorted((a, b % 40) for a in range(3) for b in range(50))
+    for options in ({}, {"block_rows": 7}, {"block_rows": 7, "max_rows": 0}):
+        assert sorted(map(tuple, expand(left, by, **options).collect())) == want
