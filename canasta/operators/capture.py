@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from canasta.config import MAX_PROMOTIONS
 from canasta.functions import duck
-from canasta.functions.joins import dimension
+from canasta.functions.joins import dimension, expand
 from canasta.functions.numeric import round_ratio
 from canasta.functions.snapshots import run_start, week_start
 from canasta.functions.text import eta_bounds, fee_by_profile, menu_price, strip_ws
@@ -276,7 +276,9 @@ def match_products(elements: DataFrame, products: DataFrame) -> DataFrame:
     Built on ``page_results``: one shuffle of the elements by visit, then a
     join to the products of the visit's restaurant (a broadcast dimension).
     """
-    pages = page_results(elements).where(F.col("card_pos").isNotNull())
+    # Fee, ETA and promotion text plays no part, so it isn't shuffled.
+    needed = elements.where(F.col("role").isin("store_card", "menu_item"))
+    pages = page_results(needed).where(F.col("card_pos").isNotNull())
     prods = dimension(
         product_terms(products).select(
             F.col("id").alias("product_id"), "restaurant", F.transform("search_terms", F.lower).alias("_terms")
@@ -306,23 +308,13 @@ def menu_match_rate(elements: DataFrame, products: DataFrame) -> DataFrame:
 def coverage_grid(visits: DataFrame, platforms: DataFrame, products: DataFrame) -> DataFrame:
     """Every platform × address × product cell each capture run is expected to fill.
 
-    A run's addresses are the distinct addresses among its visits. The
-    platform and product lists are aggregated to one small row each and
-    attached with a single-row broadcast join, then exploded: the output is
-    the expected grid itself, row for row.
+    A run's addresses are the distinct addresses among its visits. They are
+    expanded by the platforms and then by the products, whose sizes are checked,
+    so the output is the expected grid itself and no row carries a whole list.
     """
     run_addresses = visits.select("run_id", "address_id").distinct()
-    lists = (
-        platforms.agg(F.collect_list("platform").alias("_platforms"))
-        .withColumn("_k", F.lit(1))
-        .join(products.agg(F.collect_list("id").alias("_products")).withColumn("_k", F.lit(1)), "_k")
-    )
-    return (
-        run_addresses.withColumn("_k", F.lit(1))
-        .join(F.broadcast(lists), "_k")
-        .select("run_id", F.explode("_platforms").alias("platform"), "address_id", "_products")
-        .select("run_id", "platform", "address_id", F.explode("_products").alias("product_id"))
-    )
+    cells = expand(expand(run_addresses, platforms.select("platform")), products.select(F.col("id").alias("product_id")))
+    return cells.select("run_id", "platform", "address_id", "product_id")
 
 
 COVERAGE_GRID_SQL = """

@@ -515,17 +515,6 @@ def with_run(obs: DataFrame) -> DataFrame:
     return obs.withColumn("run_id", run_id("snapshot_file")).withColumn("_combined", is_combined("snapshot_file"))
 
 
-def run_rows(obs: DataFrame) -> DataFrame:
-    """Rows of each run: its combined file if it has one, else all its other files.
-
-    The per-run choice is a one-row-per-run aggregate joined back on run_id;
-    the adaptive planner broadcasts it once its real size is known.
-    """
-    r = with_run(obs)
-    choice = r.groupBy("run_id").agg(F.max("_combined").alias("_has_combined"))
-    return r.join(choice, "run_id").where(F.col("_combined") == F.col("_has_combined")).drop("_has_combined")
-
-
 RUN_ROWS_SQL = f"""
 r AS (SELECT *, {duck.RUN_ID} AS run_id, starts_with(snapshot_file, 'combined_') AS is_comb FROM observations),
 run_rows AS (

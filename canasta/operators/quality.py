@@ -14,7 +14,7 @@ from canasta.functions import duck
 from canasta.functions.joins import dimension
 from canasta.functions.snapshots import run_id, run_start
 from canasta.functions.text import strip_ws
-from canasta.operators.metrics import RUN_ROWS_SQL, run_rows
+from canasta.operators.metrics import RUN_ROWS_SQL, with_run
 
 ADDRESS_REQUIRED = ("id", "city", "zone", "zone_type", "full_address")
 PRODUCT_REQUIRED = ("id", "name", "category", "restaurant", "reference_price_mxn")
@@ -160,41 +160,47 @@ def check_completeness(obs: DataFrame, products: DataFrame) -> DataFrame:
     """Per stored run and platform: rows, expected, present, missing and duplicated grid cells, extra rows.
 
     The grid of a run is its distinct addresses × the product dimension.
-    Rows are reduced to per-cell counts first (combined map-side); the grid
-    check joins the product ids, a dimension the planner broadcasts.
+    Rows are first reduced to counts per cell, those of combined and of other
+    files apart (combined map-side). Only the totals per run and platform then
+    choose between the two, so no stored row is shuffled by run.
     """
-    r = run_rows(obs)
+    kinds = {"combined": F.col("_combined"), "other": ~F.col("_combined")}
     known = dimension(
         products.select(F.col("id").alias("product_id")).distinct().withColumn("_known", F.lit(True)), bound=products
     )
     cells = (
-        r.groupBy("run_id", "platform", "address_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        with_run(obs).groupBy("run_id", "platform", "address_id", "product_id")
+        .agg(*(F.count_if(rows).alias(kind) for kind, rows in kinds.items()))
         .join(known, "product_id", "left")
     )
-    per_platform = cells.groupBy("run_id", "platform").agg(
-        F.sum("_n").alias("row_count"),
-        F.count_if(F.col("_known").isNotNull()).alias("present_cells"),
-        F.count_if(F.col("_known").isNotNull() & (F.col("_n") >= 2)).alias("duplicate_cells"),
-        F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("extra_rows"),
-    )
-    # The run's addresses come from the per-cell counts, so the run choice is not computed twice.
-    run_addresses = cells.select("run_id", "address_id").distinct().groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("_addresses")
+    in_grid = F.col("_known").isNotNull()
+    totals = [
+        F.struct(
+            F.sum(kind).alias("row_count"),
+            F.count_if(in_grid & (F.col(kind) > 0)).alias("present_cells"),
+            F.count_if(in_grid & (F.col(kind) >= 2)).alias("duplicate_cells"),
+            F.sum(F.when(in_grid, 0).otherwise(F.col(kind))).alias("extra_rows"),
+        ).alias(kind)
+        for kind in kinds
+    ]
+    addresses = (
+        cells.groupBy("run_id", "address_id").agg(*(F.max(F.col(kind) > 0).alias(kind) for kind in kinds))
+        .groupBy("run_id").agg(*(F.count_if(F.col(kind)).alias(f"{kind}_addresses") for kind in kinds))
     )
     n_products = products.agg(F.count(F.lit(1)).alias("_products")).withColumn("_k", F.lit(1))
-    out = per_platform.join(run_addresses, "run_id").withColumn("_k", F.lit(1)).join(n_products, "_k")
-    expected = F.col("_addresses") * F.col("_products")
+    out = cells.groupBy("run_id", "platform").agg(*totals).join(addresses, "run_id").withColumn("_k", F.lit(1)).join(n_products, "_k")
+    chosen = lambda name: F.when(F.col("combined_addresses") > 0, F.col(f"combined{name}")).otherwise(F.col(f"other{name}"))
+    expected = chosen("_addresses") * F.col("_products")
     return out.select(
         "run_id",
         "platform",
-        F.col("row_count").cast("long").alias("row_count"),
+        chosen(".row_count").cast("long").alias("row_count"),
         expected.cast("long").alias("expected_cells"),
-        "present_cells",
-        (expected - F.col("present_cells")).cast("long").alias("missing_cells"),
-        "duplicate_cells",
-        F.col("extra_rows").cast("long").alias("extra_rows"),
-    )
+        chosen(".present_cells").alias("present_cells"),
+        (expected - chosen(".present_cells")).cast("long").alias("missing_cells"),
+        chosen(".duplicate_cells").alias("duplicate_cells"),
+        chosen(".extra_rows").cast("long").alias("extra_rows"),
+    ).where("row_count > 0")
 
 
 CHECK_COMPLETENESS_SQL = f"""
