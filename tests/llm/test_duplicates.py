@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from canasta.llm import exact_dedup, ngram_join
 from canasta.llm.batches import without_ids
+from pyspark.sql import functions as F
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -36,6 +37,36 @@ def test_buckets_split_until_they_fit(spark):
     assert 50 <= len({row.bucket for row in buckets}) <= 256
 
 
+@pytest.mark.parametrize("key_of", [
+    lambda text: F.length(text).cast("long"),  # many collisions, and all keys close together
+    lambda text: F.pmod(F.xxhash64(text), F.lit(7)) - 3,
+    F.xxhash64,
+])
+def test_exact_duplicates_with_tiny_buckets_and_colliding_keys(spark, monkeypatch, key_of):
+    monkeypatch.setattr(exact_dedup, "LOOSE_COPIES", 20)
+    texts = {i: f"Text {i % 90}" if i % 3 else "a hot text" for i in range(300)}
+    groups = {}
+    for i, text in texts.items():
+        groups.setdefault(text, []).append(i)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = exact_dedup.exact_duplicates(documents, key_of=key_of, bucket_keys=2).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {i: (max(groups[t]), len(groups[t])) for i, t in texts.items()}
+    assert len(found) == len(texts)
+
+
+def test_directory_deepens_until_buckets_fit(spark):
+    entries = spark.range(40).selectExpr("id * 1024 as key").union(spark.range(500).selectExpr("xxhash64(id) as key"))
+    rows = exact_dedup.directory(entries, bucket_keys=4).collect()
+    depth, buckets = rows[0].depth, {r.cell: r.bucket for r in rows}
+    held = {}
+    for (key,) in entries.collect():
+        bucket = buckets[(key % 2**64) >> (64 - depth)]
+        held.setdefault(bucket, []).append(key)
+    assert max(map(len, held.values())) <= 4 and depth > 48
+    ranges = sorted((min(keys), max(keys)) for keys in held.values())
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+
+
 def shingles(text, size):
     words = text.encode().lower().split()
     if len(words) < size:
