@@ -32,9 +32,10 @@ CONTEXT_WORDS = 25
 
 _GAP = SPACE.copy()
 _GAP[list(b".,;:?!\"()[]{}<>|/\\")] = True
-_LETTER = np.zeros(256, dtype=bool)
+_LETTER = np.zeros(128, dtype=bool)
 _LETTER[97:123] = True
-_LETTER[128:] = True
+_PLAIN = _LETTER.copy()  # what a word ends with unless signs follow it
+_PLAIN[48:58] = True
 _DEAD, _START = 0, 1
 
 
@@ -80,11 +81,36 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
 
 @dataclass
 class Automaton:
-    """``step[state, byte]`` is the next state; ``accept[state]`` is 0 (no), 1 (misspelled term) or 2 (exact term)."""
+    """``step[state, symbol]`` is the next state; ``accept[state]`` is 0 (no), 1 (misspelled term) or 2 (exact term).
+
+    A symbol is one character: ASCII characters stand for themselves, the other
+    characters of the terms follow from 128 on, and the last symbol is any other letter.
+    """
 
     step: np.ndarray
     accept: np.ndarray
     longest: int
+    letters: dict[int, int]  # symbols of the code points beyond ASCII, in either case
+
+    def read(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of a UTF-8 text, and for each byte (and the end) the number of characters before it."""
+        leads = (text & 0xC0) != 0x80
+        before = np.concatenate([[0], np.cumsum(leads)])
+        symbols = text[leads].astype(np.int32)
+        wide = np.flatnonzero(text >= 0xC0)
+        if len(wide):
+            first, padded = text[wide].astype(np.int32), np.concatenate([text, np.zeros(3, np.uint8)]).astype(np.int32) & 0x3F
+            size = 2 + (first >= 0xE0) + (first >= 0xF0)
+            point = first & (0x7F >> size)
+            for k in (1, 2, 3):
+                point = np.where(k < size, (point << 6) | padded[wide + k], point)
+            known = np.array(sorted(self.letters), dtype=np.int32)
+            found = np.full(len(point), self.step.shape[1] - 1, dtype=np.int32)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, point), len(known) - 1)
+                found = np.where(known[at] == point, np.array([self.letters[k] for k in known.tolist()], dtype=np.int32)[at], found)
+            symbols[before[wide]] = found
+        return symbols, before
 
 
 def compile_lexicon(terms: list[str]) -> Automaton:
@@ -93,31 +119,34 @@ def compile_lexicon(terms: list[str]) -> Automaton:
     A place in the automaton is a set of (trie node, edits used). The terms long
     enough for any edit and the others have tries of their own.
     """
+    beyond = {c: 128 + i for i, c in enumerate(sorted({c for term in terms for c in term if not c.isascii()}))}
+    other = 128 + len(beyond)
+    is_letter = np.concatenate([_LETTER, np.ones(len(beyond) + 1, dtype=bool)])
     children: list[dict[int, int]] = [{}, {}]
     final: set[int] = set()
     loose = {1}
     for term in terms:
         node = int(len(term) >= FUZZY_LENGTH)
-        for byte in term.encode():
-            if byte not in children[node]:
+        for symbol in (beyond.get(c, ord(c)) for c in term):
+            if symbol not in children[node]:
                 children.append({})
-                children[node][byte] = len(children) - 1
+                children[node][symbol] = len(children) - 1
                 if node in loose:
                     loose.add(len(children) - 1)
-            node = children[node][byte]
+            node = children[node][symbol]
         final.add(node)
 
-    def move(places: frozenset, byte: int) -> frozenset:
+    def move(places: frozenset, symbol: int) -> frozenset:
         out = set()
         for node, edits in places:
-            if byte in children[node]:
-                out.add((children[node][byte], edits))
+            if symbol in children[node]:
+                out.add((children[node][symbol], edits))
             if edits:
                 continue
             if node in loose:
                 out.add((node, 1))  # an extra character
-                out.update((children[n][byte], 1) for n in children[node].values() if byte in children[n])  # a missing one
-            if node in loose or not _LETTER[byte]:
+                out.update((children[n][symbol], 1) for n in children[node].values() if symbol in children[n])  # a missing one
+            if node in loose or not is_letter[symbol]:
                 out.update((n, 1) for n in children[node].values())  # another character
         return frozenset(p for p in out if (p[0], 0) not in out or not p[1])
 
@@ -127,50 +156,63 @@ def compile_lexicon(terms: list[str]) -> Automaton:
         last_missing = any(not e and n in loose and final & set(children[n].values()) for n, e in places)
         return int(last_missing or any(node in final for node, _ in places))
 
-    symbols = sorted({b for c in children for b in c})
-    other_letter = next(b for b in range(97, 256) if _LETTER[b] and b not in symbols)
+    symbols = np.array(sorted({s for c in children for s in c}), dtype=int)
+    rest = np.ones(other + 1, dtype=bool)
+    rest[symbols] = False
     start = frozenset({(0, 0), (1, 0)})
     states = {frozenset(): _DEAD, start: _START}
-    queue, rows = [start], {_DEAD: np.zeros(256, dtype=np.int32)}
+    queue, rows = [start], {_DEAD: np.zeros(other + 1, dtype=np.int32)}
     while queue:
         places = queue.pop()
-        row = np.zeros(256, dtype=np.int32)
-        for byte in [*symbols, other_letter, ord("0")]:
-            to = move(places, byte)
+        row = np.zeros(other + 1, dtype=np.int32)
+        for symbol in [*symbols.tolist(), other, ord(" ")]:
+            to = move(places, symbol)
             if to not in states:
                 states[to] = len(states)
                 queue.append(to)
-            if byte == other_letter:
-                row[[b for b in range(256) if _LETTER[b] and b not in symbols]] = states[to]
-            elif byte == ord("0"):
-                row[~_LETTER] = states[to]
+            if symbol == other:
+                row[rest & is_letter] = states[to]
+            elif symbol == ord(" "):  # no term has one: it stands for every sign
+                row[rest & ~is_letter] = states[to]
             else:
-                row[byte] = states[to]
+                row[symbol] = states[to]
         rows[states[places]] = row
     table = np.stack([rows[i] for i in range(len(states))])
     accept = np.array([accepts(p) for p in states], dtype=np.int8)
     accept[_START] = 0
-    return Automaton(table, accept, max([len(t.encode()) for t in terms], default=0) + 1)
-
-
-def match_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of the words that match the lexicon, and whether each match is exact."""
+    letters = {ord(form): symbol for c, symbol in beyond.items() for form in (c.upper(), c) if len(form) == 1}
+    return Automaton(table, accept, max(map(len, terms), default=0) + 1, letters)
+
+
+def match_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the words that match the lexicon, with or without the signs behind them, and whether each match is exact."""
+    symbols, before = automaton.read(text)
+    starts, ends = before[starts], before[ends]
+    kind = _kinds(symbols, starts, ends, automaton)
+    plain = np.concatenate([_PLAIN, np.ones(automaton.step.shape[1] - 128, dtype=bool)])[symbols]
+    last = np.maximum.accumulate(np.where(plain, np.arange(1, len(symbols) + 1), 0))
+    signs = np.flatnonzero(~plain[ends - 1])
+    bare = last[ends[signs] - 1]
+    signs, bare = signs[bare > starts[signs]], bare[bare > starts[signs]]
+    kind[signs] = np.maximum(kind[signs], _kinds(symbols, starts[signs], bare, automaton))
+    found = np.flatnonzero(kind)
+    return found, kind[found] == 2
+
+
+def _kinds(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, automaton: Automaton) -> np.ndarray:
+    """For each word 0 (no match), 1 (misspelled term) or 2 (exact term)."""
+    kind = np.zeros(len(starts), dtype=np.int8)
     alive = np.flatnonzero(ends - starts <= automaton.longest)
     state = np.full(len(alive), _START, dtype=np.int32)
-    hits, exact = [], []
     step = 0
     while len(alive):
         over = ends[alive] - starts[alive] == step
-        accepted = over & (automaton.accept[state] > 0)
-        hits.append(alive[accepted])
-        exact.append(automaton.accept[state[accepted]] == 2)
+        kind[alive[over]] = automaton.accept[state[over]]
         alive, state = alive[~over], state[~over]
-        state = automaton.step[state, raw[starts[alive] + step]]
+        state = automaton.step[state, symbols[starts[alive] + step]]
         alive, state = alive[state != _DEAD], state[state != _DEAD]
         step += 1
-    found = np.concatenate([*hits, np.zeros(0, np.int64)])
-    order = np.argsort(found)
-    return found[order], np.concatenate([*exact, np.zeros(0, bool)])[order]
+    return kind
 
 
 # Weights before any evidence, in the order of ``features``: a misspelled match counts less than an exact one, a quoted one nothing.
