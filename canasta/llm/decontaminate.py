@@ -8,6 +8,8 @@ reaches the bound is verified by aligning the passage with it.
 
 Only letters and digits count, A-Z as a-z, so punctuation and spacing do not hide
 a passage. Characters are UTF-8 bytes.
+
+An item too short for that bound is searched as it is, between word boundaries.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from canasta.llm.batches import LOWER, map_batches, text_slices
 Q = 8
 # Longer passages are searched in windows of this many characters, a half overlapping the next.
 WINDOW = 160
-# Passages with fewer characters are not searched: they occur by chance.
-SHORTEST = 24
+# Items with fewer characters are found only as exact whole words: a few edits would make them match by chance.
+EXACT_BELOW = 24
+# Items with fewer characters occur by chance even so; callers decide whether to search them.
+SHORTEST = 12
 EDIT_SHARE = 0.1
 # Benchmark text sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 8 << 20
@@ -58,14 +62,17 @@ class Passages:
     window: np.ndarray
     place: np.ndarray
     filter: np.ndarray  # bitmap that most absent q-grams fail
+    short: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: sorted hashes, texts and item numbers
 
     @staticmethod
-    def build(rows: list[tuple[int, str]]) -> Passages:
-        items, texts = [], []
+    def build(rows: list[tuple[int, str]], shortest: int = SHORTEST) -> Passages:
+        items, texts, short = [], [], {}
         for item, text in rows:
             raw = np.frombuffer(text.encode(), dtype=np.uint8)
             whole = LOWER[raw[_KEEP[raw]]]
-            if len(whole) < SHORTEST:
+            if len(whole) < EXACT_BELOW:
+                if len(whole) >= max(shortest, 1):
+                    short.setdefault(len(whole), []).append((item, whole))
                 continue
             for at in sorted({*range(0, max(1, len(whole) - WINDOW + 1), WINDOW // 2), max(0, len(whole) - WINDOW)}):
                 items.append(item)
@@ -78,7 +85,43 @@ class Passages:
         bits = max(16, (16 * len(every)).bit_length())
         bitmap = np.zeros(1 << bits, dtype=bool)
         bitmap[_slot(every, bits)] = True
-        return Passages(items, texts, every[order], window[order], place[order], bitmap)
+        return Passages(items, texts, every[order], window[order], place[order], bitmap, {n: _short_index(rows) for n, rows in short.items()})
+
+
+def _short_index(rows: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    texts = np.stack([text for _, text in rows])
+    hashes = _short_hashes(texts)
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], texts[order], np.array([item for item, _ in rows], dtype=np.int64)[order]
+
+
+def _short_hashes(texts: np.ndarray) -> np.ndarray:
+    """A hash of each row of characters."""
+    total = np.zeros(len(texts), dtype=np.uint64)
+    for column in texts.T:
+        total = (total + column + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return total
+
+
+def _short_matches(passages: Passages, text: np.ndarray, kept: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Short items that stand in the text as whole words: document, item, first and last place."""
+    if not passages.short or not len(text):
+        return
+    starts = np.concatenate([[True], np.diff(kept) > 1])
+    starts[begins[begins < len(text)]] = True
+    first, ends = np.flatnonzero(starts), np.append(starts[1:], True)
+    doc = np.searchsorted(begins, first, side="right") - 1
+    for length, (hashes, texts, items) in passages.short.items():
+        fits = np.flatnonzero(first + length <= begins[doc + 1])
+        fits = fits[ends[first[fits] + length - 1]]
+        found = text[first[fits][:, None] + np.arange(length)]
+        keys = _short_hashes(found)
+        left, right = np.searchsorted(hashes, keys, side="left"), np.searchsorted(hashes, keys, side="right")
+        for i in np.flatnonzero(right > left).tolist():
+            for j in range(left[i], right[i]):
+                if (texts[j] == found[i]).all():
+                    at = int(first[fits[i]])
+                    yield int(doc[fits[i]]), int(items[j]), at, at + length - 1
 
 
 def _slot(grams: np.ndarray, bits: int) -> np.ndarray:
@@ -122,13 +165,16 @@ def _search(
         kept = np.flatnonzero(_KEEP[raw])
         text = LOWER[raw[kept]]
         begins = np.searchsorted(kept, offsets)
+        whole = [
+            (d, item, int(kept[a] - offsets[d]), int(kept[z] - offsets[d]) + 1, 0) for d, item, a, z in _short_matches(passages, text, kept, begins)
+        ]
         grams = _grams(text)
         at = np.flatnonzero(passages.filter[_slot(grams, bits)])
         left = np.searchsorted(passages.grams, grams[at], side="left")
         many = np.searchsorted(passages.grams, grams[at], side="right") - left
         at, left, many = at[many > 0], left[many > 0], many[many > 0]
         if not len(at):
-            yield rows, []
+            yield rows, whole
             continue
         posting = np.repeat(left - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
         window, spot = passages.window[posting], np.repeat(at, many)
@@ -151,7 +197,7 @@ def _search(
             if edits <= budgets[w]:
                 a, z = int(kept[start + a] - offsets[d]), int(kept[start + z - 1] - offsets[d]) + 1
                 found.setdefault((d, passages.items[w]), []).append((a, z, edits))
-        yield rows, [(d, item, a, z, e) for (d, item), spans in found.items() for a, z, e in _merged(spans)]
+        yield rows, whole + [(d, item, a, z, e) for (d, item), spans in found.items() for a, z, e in _merged(spans)]
 
 
 def _merged(spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
@@ -168,14 +214,14 @@ def _merged(spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                       block_bytes: int = BLOCK_BYTES, shortest: int = SHORTEST) -> DataFrame:
     """One row per benchmark passage found: ``doc_id``, ``item_id``, ``start``, ``end``, ``edits``.
 
     ``start`` and ``end`` are UTF-8 byte offsets in the text. A passage is a whole
     item of ``benchmark`` (item_id, text) or ``WINDOW`` characters of a longer one.
-    Documents and items without text match nothing, repeated documents report
-    alike, and items under ``SHORTEST`` characters are not searched. Other columns
-    are ignored. The benchmark is read in blocks of ``block_bytes``, each
+    Items under ``EXACT_BELOW`` characters are found where they stand word for word;
+    those under ``shortest`` are not searched. Documents and items without text
+    match nothing, and repeated documents report alike. Other columns are ignored. The benchmark is read in blocks of ``block_bytes``, each
     searched in all documents, so its size is not limited.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -190,12 +236,15 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str =
 
         return run
 
-    parts = [map_batches(docs, report(passages), FOUND) for passages in _blocks(benchmark, block_bytes)]
+    parts = [map_batches(docs, report(passages), FOUND) for passages in _blocks(benchmark, block_bytes, shortest)]
     return reduce(DataFrame.unionByName, parts) if parts else documents.sparkSession.createDataFrame([], FOUND)
 
 
-def without_passages(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The rows of ``documents``, all columns unchanged, that hold no benchmark passage."""
+def without_passages(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, shortest: int = SHORTEST) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, that hold no benchmark passage.
+
+    Items under ``shortest`` characters cost no document its place.
+    """
 
     def clean(passages: Broadcast):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +255,12 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, block_bytes: in
 
         return run
 
-    for passages in _blocks(benchmark, block_bytes):
+    for passages in _blocks(benchmark, block_bytes, shortest):
         documents = map_batches(documents, clean(passages), documents.schema)
     return documents
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+def _blocks(benchmark: DataFrame, block_bytes: int, shortest: int) -> Iterator[Broadcast]:
     """The benchmark's passages, block by block, as broadcasts of bounded size."""
     share = benchmark.sparkSession.sparkContext.broadcast
     block, size = [], 0
@@ -219,7 +268,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
         block.append((row.item_id, row.text))
         size += len(row.text)
         if size >= block_bytes:
-            yield share(Passages.build(block))
+            yield share(Passages.build(block, shortest))
             block, size = [], 0
     if block:
-        yield share(Passages.build(block))
+        yield share(Passages.build(block, shortest))

@@ -27,8 +27,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of a benchmark item inside a document, with its place and edits."""
-    return decontaminate.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    """Every passage of a benchmark item inside a document, with its place and edits; the shortest items too."""
+    return decontaminate.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), shortest=1)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
