@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from canasta.operators.measures import segment
 from canasta.session import checkpoint_root
 from canasta.functions.snapshots import run_start
-from canasta.plans import report
+from canasta.plans import jobs, report
 from canasta.sources import snapshots
 from canasta.sources import tables as t
 
@@ -45,6 +45,19 @@ def test_platform_export_names_the_platform_in_its_records(spark, data_root):
     assert count(back) == count(obs)
 
 
+def test_exports_of_the_jobs_are_compressed_and_whole(spark, data_root, monkeypatch):
+    folder = f"{checkpoint_root(spark)}/tests/export-{uuid.uuid4().hex}"
+    monkeypatch.setattr(jobs, "new_work_dir", lambda *_: folder)
+    rows = jobs.snapshot_export(spark, f"{data_root}/odd")
+    obs = t.observations(spark, f"{data_root}/odd")
+    files = [p for p in glob.glob(folder.removeprefix("file:") + "/*/**/part-*", recursive=True)]
+    assert files and all(p.endswith((".json.gz", ".csv.gz")) for p in files)
+    back = snapshots.read_combined_export(spark, folder)
+    assert back.exceptAll(obs).isEmpty() and obs.exceptAll(back).isEmpty()
+    assert spark.read.json(f"{folder}/by_platform").count() == rows.count()
+    assert spark.read.csv(f"{folder}/csv", header=True, escape='"', multiLine=True).count() == rows.count()
+
+
 def test_snapshot_files_carry_their_names_and_every_value(spark, data_root, caplog):
     """Two files are damaged after writing, one of them with a checksum that tells: both are logged and left out, and all others stay."""
     obs = t.observations(spark, f"{data_root}/odd")
