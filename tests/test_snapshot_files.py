@@ -58,6 +58,14 @@ def test_exports_of_the_jobs_are_compressed_and_whole(spark, data_root, monkeypa
     assert spark.read.csv(f"{folder}/csv", header=True, escape='"', multiLine=True).count() == rows.count()
 
 
+def test_report_from_compressed_exports(spark, data_root, monkeypatch):
+    folder = f"{checkpoint_root(spark)}/tests/export-{uuid.uuid4().hex}"
+    monkeypatch.setattr(jobs, "new_work_dir", lambda *_: folder)
+    found, expected = jobs.exported_snapshot_report(spark, f"{data_root}/odd"), report.snapshot_report(t.observations(spark, f"{data_root}/odd"))
+    assert found.exceptAll(expected).isEmpty() and found.count() == expected.count() > 0
+    assert all(p.endswith(".gz") for p in glob.glob(folder.removeprefix("file:") + "/*/**/part-*", recursive=True))
+
+
 def test_snapshot_files_carry_their_names_and_every_value(spark, data_root, caplog):
     """Two files are damaged after writing, one of them with a checksum that tells: both are logged and left out, and all others stay."""
     obs = t.observations(spark, f"{data_root}/odd")
