@@ -105,6 +105,15 @@ def test_mixing_starts_from_weights_of_the_training_texts(spark):
     assert learned < 0.99 * model.bits(*laid).sum()
 
 
+def test_weights_are_learned_on_every_byte_of_all_texts(spark, monkeypatch):
+    """Made-up texts: many, some longer than a slice, some equal, one missing. Each byte and each end counts for all eight bits."""
+    texts = [f"text {i % 900} " * (1 + i % 7) for i in range(1200)] + ["long text " * 40_000, "", None]
+    learned = []
+    monkeypatch.setattr(lm_scoring.Predictors, "learn_weights", lambda self, tally: learned.append(tally))
+    lm_scoring.learn_contexts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert learned[0].reshape(8, -1).sum(axis=1).tolist() == [sum(len(t or "") + 1 for t in texts)] * 8
+
+
 def test_bit_predictions_add_up_to_one():
     """The likelihoods of all texts of one byte, each with its end, stay below 1 in sum; with the empty text too."""
     import numpy as np
