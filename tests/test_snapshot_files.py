@@ -7,6 +7,8 @@ import glob
 import json
 import os
 import uuid
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,12 +47,22 @@ def test_platform_export_names_the_platform_in_its_records(spark, data_root):
     assert count(back) == count(obs)
 
 
-def test_exports_of_the_jobs_are_compressed_and_whole(spark, data_root, monkeypatch):
+def _stored_rows(spark, folder):
+    """Made-up rows of two runs, some of them equal, as the table ``observations`` below ``folder``."""
+    row = {"timestamp": datetime(2026, 3, 4, 10, 45, 0, 250), "scrape_status": "success", "address_id": "a1", "product_id": "p1",
+           "product_name": 'Café, "grande"', "product_category": "retail", "restaurant": "R", "price_product": Decimal("10.50"),
+           "discounts_active": ["2x1", "10 %"], "restaurant_available": True}
+    rows = [dict(row, snapshot_file=f"combined_2026-03-0{day}_10-30.json", platform=name) for day in (4, 5) for name in ("veloz", "antojo") * 2]
+    spark.createDataFrame(rows, t.OBSERVATION_SCHEMA).write.parquet(f"{folder}/observations.parquet")
+    return t.observations(spark, str(folder))
+
+
+def test_exports_of_the_jobs_are_compressed_and_whole(spark, tmp_path, monkeypatch):
+    obs = _stored_rows(spark, tmp_path)
     folder = f"{checkpoint_root(spark)}/tests/export-{uuid.uuid4().hex}"
     monkeypatch.setattr(jobs, "new_work_dir", lambda *_: folder)
-    rows = jobs.snapshot_export(spark, f"{data_root}/odd")
-    obs = t.observations(spark, f"{data_root}/odd")
-    files = [p for p in glob.glob(folder.removeprefix("file:") + "/*/**/part-*", recursive=True)]
+    rows = jobs.snapshot_export(spark, str(tmp_path))
+    files = glob.glob(folder.removeprefix("file:") + "/*/**/part-*", recursive=True)
     assert files and all(p.endswith((".json.gz", ".csv.gz")) for p in files)
     back = snapshots.read_combined_export(spark, folder)
     assert back.exceptAll(obs).isEmpty() and obs.exceptAll(back).isEmpty()
@@ -58,10 +70,11 @@ def test_exports_of_the_jobs_are_compressed_and_whole(spark, data_root, monkeypa
     assert spark.read.csv(f"{folder}/csv", header=True, escape='"', multiLine=True).count() == rows.count()
 
 
-def test_report_from_compressed_exports(spark, data_root, monkeypatch):
+def test_report_from_compressed_exports(spark, tmp_path, monkeypatch):
+    obs = _stored_rows(spark, tmp_path)
     folder = f"{checkpoint_root(spark)}/tests/export-{uuid.uuid4().hex}"
     monkeypatch.setattr(jobs, "new_work_dir", lambda *_: folder)
-    found, expected = jobs.exported_snapshot_report(spark, f"{data_root}/odd"), report.snapshot_report(t.observations(spark, f"{data_root}/odd"))
+    found, expected = jobs.exported_snapshot_report(spark, str(tmp_path)), report.snapshot_report(obs)
     assert found.exceptAll(expected).isEmpty() and found.count() == expected.count() > 0
     assert all(p.endswith(".gz") for p in glob.glob(folder.removeprefix("file:") + "/*/**/part-*", recursive=True))
 
