@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import glob
+import gzip
 import json
 import os
 import uuid
@@ -106,6 +107,29 @@ def test_snapshot_files_carry_their_names_and_every_value(spark, data_root, capl
         snapshots.write_snapshot_files(obs, folder)
 
 
+def test_compressed_snapshot_files_read_back_and_damaged_ones_are_left_out(spark, tmp_path, caplog):
+    obs = _stored_rows(spark, tmp_path)
+    folder = f"{checkpoint_root(spark)}/tests/files-{uuid.uuid4().hex}"
+    snapshots.write_snapshot_files(obs, folder, compression="gzip")
+    first, second = sorted(glob.glob(folder.removeprefix("file:") + "/*"))
+    assert [os.path.basename(p) for p in (first, second)] == [f"combined_2026-03-0{day}_10-30.json.gz" for day in (4, 5)]
+    with gzip.open(first, "rt", encoding="utf-8") as file:
+        assert len(json.load(file)) == 4
+    back = snapshots.read_snapshot_files(spark, [first, second])
+    assert back.exceptAll(obs).isEmpty() and obs.exceptAll(back).isEmpty()
+    snapshots.write_snapshot_files(obs, folder, only_missing=True)
+    assert sorted(glob.glob(folder.removeprefix("file:") + "/*")) == [first, second]
+    with pytest.raises(FileExistsError):
+        snapshots.write_snapshot_files(obs, folder)
+
+    with open(second, "r+b") as file:
+        file.truncate(os.path.getsize(second) - 12)
+    os.unlink(f"{os.path.dirname(second)}/.{os.path.basename(second)}.crc")
+    with caplog.at_level("WARNING"):
+        assert snapshots.read_snapshot_files(spark, [first, second]).count() == 4
+    assert os.path.basename(second) in caplog.text
+
+
 def test_files_are_read_in_either_form_and_excluded_by_path(spark, tmp_path):
     """Made-up rows: an array, JSON Lines, times without fractions, and a broken file with the name of a good one."""
     row = {"platform": "veloz", "timestamp": "2026-03-04T10:45:00", "discounts_active": ["a"], "price_product": 1.5}
