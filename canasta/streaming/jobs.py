@@ -14,12 +14,13 @@ the keyed stores, and so grows with time, not with rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canasta import config
 from canasta.functions import duck
+from canasta.functions.joins import dimension
 from canasta.functions.numeric import cents, eta_sum, round_money, round_ratio
 from canasta.operators.history import fee_cuts
 from canasta.operators.measures import is_free
@@ -260,7 +261,7 @@ CAPTURE_ENVELOPE = T.StructType(
 )
 ELEMENT_COPY_KEY = ("visit_id", "role", "selector_rank", "dom_pos")
 VISIT_STORE_SCHEMA = VISIT_SCHEMA
-ELEMENT_STORE_SCHEMA = ELEMENT_SCHEMA
+ELEMENT_STORE_SCHEMA = T.StructType(ELEMENT_SCHEMA.fields + [T.StructField("part", T.LongType())])
 OUTPUT_SCHEMA = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField("capture_run", T.StringType())])
 
 
@@ -272,31 +273,47 @@ def _capture_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return visits.unionByName(elements)
 
 
+def _add_page_text(spark: SparkSession, path: str, elements: DataFrame, runs: DataFrame) -> DataFrame:
+    """Store ``elements`` as the next part of the page text at ``path``, as they came; returns the page text of ``runs``.
+
+    Text that came again, in a repeated batch or a later capture file, counts as it came last.
+    """
+    number = read_table_or_empty(spark, ELEMENT_STORE_SCHEMA, path).agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]
+    publish(elements.withColumn("part", F.lit(number).cast("long")), path, ["part"], gather=False)
+    # The bounds let the scan skip files of other times.
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    stored = read_table_or_empty(spark, ELEMENT_STORE_SCHEMA, path)
+    stored = stored.where(F.col("run_id").between(first, last) | F.col("run_id").isNull())
+    runs = dimension(runs.select(F.col("run_id").alias("_run")))
+    stored = stored.join(runs, F.col("run_id").eqNullSafe(F.col("_run")), "left_semi")
+    if not stored.where(F.col("part") < number).isEmpty():
+        newest = Window.partitionBy(*ELEMENT_COPY_KEY).orderBy(F.desc("part"))
+        stored = stored.withColumn("_rank", F.rank().over(newest)).where("_rank = 1")
+    return stored.select(*ELEMENT_SCHEMA.fieldNames())
+
+
 def stream_capture_assembly(spark: SparkSession, source_dir: str, addresses: DataFrame, products: DataFrame,
                             platforms: DataFrame, work_dir: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Assemble observations as visits and page text arrive.
 
     Visits and elements stream through one query (so batches apply in
-    order). For every run a batch touches, the stored and new visits and
-    elements are merged (repeats collapsed); they replace the
-    run's partitions of the stores and are re-assembled to replace that run's
-    observations. Late page text of a run therefore updates it.
+    order). For every run a batch touches, the stored and new visits are merged
+    (repeats collapsed) and replace the run's partition; page text, by far the
+    larger table, is only added to what is stored. All the run's visits and text
+    are then assembled to replace that run's observations. Late page text of a
+    run therefore updates it.
     """
     visits_path, elements_path, out_path = (f"{work_dir}/{n}" for n in ("visits", "elements", "observations"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_visits = batch.where(F.col("visit").isNotNull()).select("visit.*").dropDuplicates(["visit_id"])
-        new_elements = (
-            batch.where(F.col("element").isNotNull()).select("element.*").dropDuplicates(list(ELEMENT_COPY_KEY))
-        )
-        # Stored and new rows of every run the batch touches (in either table), merged and
-        # published; the assembly reads what was stored of these runs.
+        new_elements = batch.where(F.col("element").isNotNull()).select("element.*")
+        # The assembly reads what is stored of every run the batch touches (in either table).
         runs = batch.select("run_id").distinct()
         visits = merge_by_key(spark, visits_path, new_visits, VISIT_STORE_SCHEMA, ["visit_id"], ["run_id"], runs)
-        elements = merge_by_key(spark, elements_path, new_elements, ELEMENT_STORE_SCHEMA, list(ELEMENT_COPY_KEY), ["run_id"], runs)
         visits = publish(visits, visits_path, ["run_id"])
-        elements = publish(elements, elements_path, ["run_id"])
+        elements = _add_page_text(spark, elements_path, new_elements, runs)
         obs = assemble_observations(visits, elements, addresses, products, platforms)
         rows = obs.withColumn("capture_run", F.regexp_extract("snapshot_file", r"^combined_(.*)\.json$", 1))
         publish(rows, out_path, ["capture_run"])

@@ -7,6 +7,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from capture_rows import PAGE, capture_tables, element
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -167,3 +168,21 @@ def test_capture_stream_page_text_before_its_visits(spark, data_root, tmp_path):
     got = streams.read_assembled(spark, f"{root}/w")
     want = jobs.capture_to_observations(spark, src)
     _same(got, want.select(*got.columns))
+
+
+def test_page_text_is_stored_once_and_its_last_copy_counts(spark, tmp_path):
+    """Text that lands later joins what is stored, which isn't written again; a corrected price replaces the first one."""
+    visits, elements, *dimensions = capture_tables(spark)
+    root = f"{checkpoint_root(spark)}/tests/stream-{uuid.uuid4().hex}"
+
+    def price():
+        streams.stream_capture_assembly(spark, str(tmp_path), *dimensions, f"{root}/w", f"{root}/c")
+        return {r.platform: r.price_product for r in streams.read_assembled(spark, f"{root}/w").collect()}
+
+    visits.write.parquet(f"{tmp_path}/visits-1.parquet")
+    elements.write.parquet(f"{tmp_path}/elements-1.parquet")
+    assert price() == {"veloz": 50, "antojo": None}
+    later = [element("menu_item", 2, "Taco\n$45"), element("promo", 3, "2x1 en tacos")]
+    spark.createDataFrame(later, t.ELEMENT_SCHEMA).write.parquet(f"{tmp_path}/elements-2.parquet")
+    assert price() == {"veloz": 45, "antojo": None}
+    assert spark.read.parquet(f"{root}/w/elements/data").count() == len(PAGE) + len(later)
