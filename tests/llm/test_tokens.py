@@ -123,3 +123,34 @@ def test_bit_predictions_add_up_to_one():
     one = model.bits(*lm_scoring.lay_out(raw, np.arange(len(raw) + 1)))
     none = model.bits(*lm_scoring.lay_out(raw[:0], np.array([0, 0])))
     assert 0 < (2.0**-one).sum() + (2.0**-none).sum() <= 1 + 1e-6
+
+
+def test_scoring_needs_few_logarithms(monkeypatch):
+    """Made-up texts, one longer than a segment, get the bits of a plain walk bit by bit, for at most one logarithm a byte."""
+    import numpy as np
+
+    pick = np.random.default_rng(6)
+    model = lm_scoring.Predictors(lm_scoring.predictions(pick.integers(0, 5, lm_scoring._CELLS)))
+    raw, offsets = pick.choice(np.frombuffer(b"abc de", dtype=np.uint8), 2900), np.array([0, 2500, 2500, 2517, 2900])
+    text, begins, ends = lm_scoring.lay_out(raw, offsets)
+    nodes = model.nodes.reshape(len(lm_scoring.CONTEXTS), -1, 16).astype(float) / lm_scoring._SCALE
+    rows = [[cells >> 4 for cells in halves] for halves in lm_scoring.context_cells(text)]
+    expected = np.zeros(len(begins))
+    for i, (begin, end) in enumerate(zip(begins, ends)):
+        for at in range(begin, end):
+            if (at - begin) % lm_scoring.SEGMENT_BYTES == 0:
+                weights, change = model.weights.astype(float), 0
+            if (at - begin) % lm_scoring.STEP_BYTES == 0:
+                weights, change = weights + change, np.zeros_like(weights)
+            for bit in range(8):
+                node = 1 << (bit % 4) | (text[at] >> (4 if bit < 4 else 0) & 15) >> (4 - bit % 4)
+                votes = np.array([part[row[bit // 4][at], node] for part, row in zip(nodes, rows)])
+                votes *= 1 if text[at] >> (7 - bit) & 1 else -1
+                wrong = 1 / (1 + math.exp(votes @ weights[:, bit]))
+                expected[i] -= math.log2(1 - wrong)
+                change[:, bit] += lm_scoring.LEARNING_RATE * wrong * votes
+    taken = []
+    for name in ("log", "log2", "log10", "log1p"):
+        monkeypatch.setattr(np, name, lambda x, *rest, plain=getattr(np, name), **more: taken.append(np.size(x)) or plain(x, *rest, **more))
+    assert model.bits(text, begins, ends) == pytest.approx(expected, rel=1e-5)
+    assert sum(taken) <= len(text)
